@@ -41,6 +41,9 @@ def split_time_controls(spark: SparkSession, folder: str) -> DataFrame:
     return g.select("id", "increment_code", split_literal("increment_code", "+").alias("tokens"))
 
 
+SPLIT_FIELD_SQL = "SELECT id, increment_code, string_split(increment_code, '+') AS tokens FROM games"
+
+
 def time_control_tokens(spark: SparkSession, folder: str) -> DataFrame:
     g = raw_games(spark, folder)
     tokens = split_literal("increment_code", "+")
