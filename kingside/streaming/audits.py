@@ -3,7 +3,8 @@
 The aggregation state lives in the checkpoint folder; after a stop the query
 resumes from the last committed micro-batch, and a batch that was cut short
 is replayed with the same input, so nothing is counted twice. Each batch
-writes the complete current result, replacing the previous one.
+writes the complete current result as a new version of an append-only table;
+readers take the newest committed version.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from kingside.operators.distributions import category_counts
 from kingside.operators.prepare import prepare_games
 from kingside.operators.profiling import null_counts
+from kingside.sources import versioned
 
 
 def _complete_table(aggregated: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        if not versioned.is_committed(batch.sparkSession, table_dir, batch_id):
+            versioned.write_version(batch, table_dir, batch_id)
 
     writer = (
         aggregated.writeStream.outputMode("complete")
@@ -36,3 +39,8 @@ def running_target_counts(games: DataFrame, table_dir: str, checkpoint_dir: str,
 def running_null_counts(games: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-column NULL counts of the raw games, updated as they arrive."""
     return _complete_table(null_counts(games), table_dir, checkpoint_dir, trigger)
+
+
+def current(spark, table_dir: str) -> DataFrame:
+    """The newest committed result of a running aggregate."""
+    return versioned.read_latest(spark, table_dir)

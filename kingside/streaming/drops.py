@@ -1,14 +1,15 @@
 """Incremental ingest of CSV drops and hourly outcome counts with a one-day lateness limit.
 
 Both jobs run per micro-batch (``foreachBatch``) and keep their progress in
-versioned tables keyed by batch id, next to Spark's own offset checkpoint:
+append-only versioned tables (see ``kingside.sources.versioned``) whose
+version is the batch id, next to Spark's own offset checkpoint:
 
-* output rows are written into the partition of their batch id with dynamic
-  partition overwrite, so a batch replayed after a failure replaces its own
-  rows and nothing is written twice;
+* a batch whose paths version is already committed was completed before a
+  restart and is skipped, so nothing is written twice; a batch that failed
+  half-way left only uncommitted folders, which readers ignore, and is redone;
 * what a batch reads of earlier progress (paths already ingested, running
-  counts, the largest event time seen) is taken from versions with a smaller
-  batch id only, so a replay sees exactly what the first attempt saw.
+  counts, the largest event time seen) comes from committed versions with a
+  smaller batch id only, so a replay sees exactly what the first attempt saw.
 
 Drops are expected to arrive in the order they were written; inside a batch
 they are taken in (written_at, file_id) order.
@@ -16,54 +17,22 @@ they are taken in (written_at, file_id) order.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kingside.functions.columns import epoch_millis
-from kingside.sources import drops
+from kingside.plans.ingest import ingest, ingested
 from kingside.session import cut_lineage
+from kingside.sources import drops, versioned
 
 HOUR_MS = 3_600_000
 LATENESS_MS = 24 * HOUR_MS
 
 
-def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Rows of a versioned table written by batches before ``batch_id`` (None if there are none)."""
-    try:
-        df = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    return df.where(F.col("batch_id") < batch_id)
-
-
-def _write_version(df: DataFrame, folder: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(folder)
-    )
-
-
-def new_drops(batch: DataFrame, paths_dir: str, batch_id: int) -> DataFrame:
-    """This batch's first delivery of each path that no earlier batch ingested."""
-    firsts = drops.first_deliveries(batch)
-    seen = _earlier(batch.sparkSession, paths_dir, batch_id)
-    if seen is not None:
-        firsts = firsts.join(seen.select("path"), on="path", how="left_anti")
-    return firsts
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse one micro-batch of drops into the games and quarantine tables."""
-    fresh = cut_lineage(new_drops(batch, f"{out_dir}/paths", batch_id))
-    accepted, rejected = drops.accepted_and_rejected(fresh)
-    _write_version(accepted, f"{out_dir}/games", batch_id)
-    _write_version(rejected, f"{out_dir}/quarantine", batch_id)
-    _write_version(fresh.select("path", "file_id", "written_at"), f"{out_dir}/paths", batch_id)
+    """Parse one micro-batch of drops into the games and quarantine tables (version = batch id)."""
+    ingest(batch, out_dir, version=batch_id)
 
 
 def ingest_stream(drop_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -75,7 +44,7 @@ def ingest_stream(drop_stream: DataFrame, out_dir: str, checkpoint_dir: str, tri
 
 
 def ingested_games(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/games").drop("batch_id")
+    return ingested(spark, out_dir)[0]
 
 
 def _event_millis(created_at: Column) -> Column:
@@ -112,23 +81,33 @@ def hourly_counts(files: DataFrame, previous_max: float | None) -> tuple[DataFra
 
 
 def hourly_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Fold one micro-batch of drops into the running hourly counts."""
+    """Fold one micro-batch of drops into the running hourly counts.
+
+    State (counts, largest event time, paths seen) is versioned by batch id;
+    the paths version is written last and marks the batch as done, so a
+    replayed batch is skipped and a half-written one is redone.
+    """
     spark = batch.sparkSession
-    fresh = cut_lineage(new_drops(batch, f"{out_dir}/paths", batch_id))
-    marks = _earlier(spark, f"{out_dir}/watermark", batch_id)
-    previous_max = None
-    if marks is not None:
-        row = marks.orderBy(F.col("batch_id").desc()).select("max_event_ms").first()
+    paths = f"{out_dir}/paths"
+    if versioned.is_committed(spark, paths, batch_id):
+        return
+    done = [v for v in versioned.committed_versions(spark, paths) if v < batch_id]
+    fresh = drops.first_deliveries(batch)
+    seen = versioned.read_versions(spark, paths, only=done)
+    if seen is not None:
+        fresh = fresh.join(seen.select("path"), on="path", how="left_anti")
+    fresh = cut_lineage(fresh)
+    previous_max, prior = None, None
+    if done:
+        row = versioned.read_latest(spark, f"{out_dir}/watermark", only=[done[-1]]).first()
         previous_max = row["max_event_ms"] if row else None
+        prior = versioned.read_latest(spark, f"{out_dir}/counts", only=[done[-1]])
     counts, newest = hourly_counts(fresh, previous_max)
-    prior = _earlier(spark, f"{out_dir}/counts", batch_id)
     if prior is not None:
-        last = prior.agg(F.max("batch_id")).first()[0]
-        prior = prior.where(F.col("batch_id") == last).drop("batch_id")
         counts = prior.unionByName(counts).groupBy("window_start_ms", "winner").agg(F.sum("n").alias("n"))
-    _write_version(counts, f"{out_dir}/counts", batch_id)
-    _write_version(spark.createDataFrame([(newest,)], "max_event_ms double"), f"{out_dir}/watermark", batch_id)
-    _write_version(fresh.select("path", "file_id", "written_at"), f"{out_dir}/paths", batch_id)
+    versioned.write_version(counts, f"{out_dir}/counts", batch_id)
+    versioned.write_version(spark.createDataFrame([(newest,)], "max_event_ms double"), f"{out_dir}/watermark", batch_id)
+    versioned.write_version(fresh.select("path", "file_id", "written_at"), paths, batch_id)
 
 
 def hourly_stream(drop_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -140,7 +119,6 @@ def hourly_stream(drop_stream: DataFrame, out_dir: str, checkpoint_dir: str, tri
 
 def hourly_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest running counts: (window_start, winner, n)."""
-    counts = spark.read.parquet(f"{out_dir}/counts")
-    last = counts.agg(F.max("batch_id")).first()[0]
-    latest = counts.where(F.col("batch_id") == last)
+    done = versioned.committed_versions(spark, f"{out_dir}/paths")
+    latest = versioned.read_latest(spark, f"{out_dir}/counts", only=done)
     return latest.select(F.timestamp_millis(F.col("window_start_ms")).alias("window_start"), "winner", F.col("n").cast("bigint").alias("n"))

@@ -24,14 +24,14 @@ def stream_target_counts(spark: SparkSession, folder: str, output_dir: str | Non
     out = output_dir or new_output_dir(spark, "stream_target_counts")
     q = audits.running_target_counts(table_stream(spark, folder, "games", RAW_GAMES_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return audits.current(spark, f"{out}/table")
 
 
 def stream_null_counts(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_output_dir(spark, "stream_null_counts")
     q = audits.running_null_counts(table_stream(spark, folder, "games", RAW_GAMES_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return audits.current(spark, f"{out}/table")
 
 
 def stream_game_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
