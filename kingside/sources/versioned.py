@@ -44,7 +44,7 @@ def is_committed(spark: SparkSession, table: str, version: int) -> bool:
 
 def write_version(df: DataFrame, table: str, version: int) -> str:
     """Write ``df`` as ``version`` of ``table`` into a new attempt folder, then commit it."""
-    path = f"{table.rstrip('/')}/version={version}/attempt={uuid.uuid4().hex}"
+    path = f"{table.rstrip('/')}/version={version}/attempt=a{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     spark = df.sparkSession
     spark.createDataFrame([(version, path)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger(table))
@@ -64,16 +64,23 @@ def read_versions(
     below: int | None = None,
     only: list[int] | None = None,
 ) -> DataFrame | None:
-    """Rows of the committed versions, with a ``version`` column, in one scan.
+    """Rows of the committed versions, with a ``version`` column.
 
+    The table folder is scanned once (Spark lists the version folders in
+    parallel) and semi-joined with the ledger on (version, attempt), so
+    uncommitted attempts are skipped without listing folders on the driver.
     ``below`` keeps versions smaller than it; ``only`` keeps the listed ones.
     """
-    versions = [v for v in committed_versions(spark, table) if (below is None or v < below) and (only is None or v in only)]
-    paths = _paths(spark, table, versions)
-    if not paths:
+    c = commits(spark, table)
+    if c is None:
         return None
-    rows = spark.read.option("basePath", table.rstrip("/")).parquet(*paths)
-    return rows.drop("attempt").withColumn("version", F.col("version").cast("long"))
+    if below is not None:
+        c = c.where(F.col("version") < below)
+    if only is not None:
+        c = c.where(F.col("version").isin(list(only)))
+    chosen = c.select("version", F.regexp_extract("path", r"attempt=([^/]+)$", 1).alias("attempt"))
+    rows = spark.read.parquet(table.rstrip("/")).withColumn("version", F.col("version").cast("long"))
+    return rows.join(chosen, on=["version", "attempt"], how="left_semi").drop("attempt")
 
 
 def read_latest(spark: SparkSession, table: str, below: int | None = None, only: list[int] | None = None) -> DataFrame | None:
