@@ -8,6 +8,7 @@ exactly this purpose.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -24,7 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Uses the SparkContext's checkpoint directory when it is set; otherwise
     ``spark.checkpoint.dir`` from the session configuration, which then also
-    becomes the SparkContext's checkpoint directory.
+    becomes the SparkContext's checkpoint directory. A local-mode session
+    without either gets a new folder on the local disk; a cluster session
+    without either is refused.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,9 +35,12 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     conf_dir = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
-        raise SharedFolderMissing(
-            "set spark.checkpoint.dir to a folder every executor can reach (HDFS, S3, a shared mount)"
-        )
+        if not sc.master.startswith("local"):
+            raise SharedFolderMissing(
+                "set spark.checkpoint.dir to a folder every executor can reach (HDFS, S3, a shared mount)"
+            )
+        # In local mode every task runs on this machine, so its disk is the shared storage.
+        conf_dir = tempfile.mkdtemp(prefix="kingside-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
 
