@@ -238,3 +238,25 @@ def monthly_distinct(
     dated = df.where(time_millis.isNotNull()).select(month.alias("month"), F.array(*[F.col(n) for n in names]).alias("_names"))
     long = dated.select("month", F.explode("_names").alias("name"))
     return long.groupBy("month").agg(F.approx_count_distinct("name", rsd).cast("double").alias("players"))
+
+
+# The winner values that count as a decided result, as stored.
+WINNER_VALUES = ("white", "black", "draw")
+
+
+def outcome_shares(df: DataFrame, group: str, winner: str = "winner", keep_null: bool = False) -> DataFrame:
+    """Per value of ``group``: games, decided games (winner exactly white, black or draw) and
+    the white, black and draw shares of the decided ones (NULL when none).
+
+    One grouped aggregation with conditional counts, partial per task.
+    """
+    src = df if keep_null else df.where(F.col(group).isNotNull())
+    w = F.col(winner)
+    decided = F.count_if(w.isin(list(WINNER_VALUES)))
+    counts = src.groupBy(group).agg(
+        F.count(F.lit(1)).alias("games"),
+        decided.alias("decided"),
+        *[F.count_if(w == v).alias(f"_{v}") for v in WINNER_VALUES],
+    )
+    shares = [F.try_divide(F.col(f"_{v}").cast("double"), F.col("decided")).alias(f"{v}_share") for v in WINNER_VALUES]
+    return counts.select(group, "games", "decided", *shares)

@@ -347,3 +347,52 @@ def approx_opening_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_players(spark: SparkSession, folder: str) -> DataFrame:
     g = raw_games(spark, folder)
     return distributions.monthly_distinct(g, epoch_millis("created_at"), ["white_id", "black_id"])
+
+
+# ---------------------------------------------------------------- outcome reports
+
+
+def opening_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per opening code: games, and the share won by white, won by black and drawn.
+
+    Shares are over the code's games with a winner of exactly 'white', 'black'
+    or 'draw'; other spellings and NULL winners count in ``games`` only.
+    """
+    return distributions.outcome_shares(prepared_games(spark, folder), "opening_eco")
+
+
+OPENING_OUTCOMES_SQL = f"""
+SELECT opening_eco, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) AS BIGINT) AS decided,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'white') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS white_share,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'black') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS black_share,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'draw') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS draw_share
+FROM ({PREPARED_GAMES_SQL}) WHERE opening_eco IS NOT NULL GROUP BY opening_eco
+"""
+
+
+def rating_gap_outcomes(spark: SparkSession, folder: str, bucket: int = 100) -> DataFrame:
+    """Outcome shares per rating-gap bucket (white minus black, ``bucket`` points wide).
+
+    The calibration table behind the rating-gap stand-in prediction: how often
+    the higher-rated side actually wins at each gap.
+    """
+    prepared = prepared_games(spark, folder).where(F.col("white_rating").isNotNull() & F.col("black_rating").isNotNull())
+    gap = (F.floor((F.col("white_rating") - F.col("black_rating")) / F.lit(bucket)) * bucket).cast("int")
+    return distributions.outcome_shares(prepared.withColumn("gap_from", gap), "gap_from", keep_null=False)
+
+
+RATING_GAP_OUTCOMES_SQL = f"""
+SELECT CAST(floor((white_rating - black_rating) / 100) * 100 AS INTEGER) AS gap_from, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) AS BIGINT) AS decided,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'white') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS white_share,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'black') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS black_share,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'draw') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS draw_share
+FROM ({PREPARED_GAMES_SQL}) WHERE white_rating IS NOT NULL AND black_rating IS NOT NULL GROUP BY 1
+"""
