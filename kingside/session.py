@@ -45,6 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_dir
 
 
+def store_root(spark: SparkSession) -> str:
+    """The shared folder itself (``spark.checkpoint.dir``), the same for every application.
+
+    Unlike the SparkContext's checkpoint directory, which gets a sub-folder
+    per application, this is where results meant to outlive one application
+    (such as tuned models) are kept. Falls back to ``shared_dir``.
+    """
+    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    return conf_dir.rstrip("/") if conf_dir else shared_dir(spark).rstrip("/")
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared folder, for one run's results."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
