@@ -260,3 +260,31 @@ def outcome_shares(df: DataFrame, group: str, winner: str = "winner", keep_null:
     )
     shares = [F.try_divide(F.col(f"_{v}").cast("double"), F.col("decided")).alias(f"{v}_share") for v in WINNER_VALUES]
     return counts.select(group, "games", "decided", *shares)
+
+
+def player_activity(df: DataFrame, time_millis: Column) -> DataFrame:
+    """Per player account and UTC month: games, wins, losses, draws and rating range.
+
+    Each game counts once for its white and once for its black account (NULL
+    accounts and games without a time are left out). A result counts only
+    when winner is exactly 'white', 'black' or 'draw'. Accounts are grouped
+    with map-side partial aggregation, so an account that plays a large share
+    of all games (an engine account, say) costs one partial row per task.
+    """
+    day = F.floor(time_millis / F.lit(86_400_000)).cast("int")
+    month = F.date_format(F.date_from_unix_date(day), "yyyy-MM")
+    sides = F.array(
+        F.struct(F.col("white_id").alias("player"), F.lit("white").alias("side"), F.col("white_rating").alias("rating")),
+        F.struct(F.col("black_id").alias("player"), F.lit("black").alias("side"), F.col("black_rating").alias("rating")),
+    )
+    long = df.where(time_millis.isNotNull()).select(month.alias("month"), F.col("winner"), F.inline(sides))
+    long = long.where(F.col("player").isNotNull())
+    other = F.when(F.col("side") == "white", "black").otherwise("white")
+    return long.groupBy("player", "month").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("winner") == F.col("side")).alias("wins"),
+        F.count_if(F.col("winner") == other).alias("losses"),
+        F.count_if(F.col("winner") == "draw").alias("draws"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    )

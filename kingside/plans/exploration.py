@@ -396,3 +396,25 @@ SELECT CAST(floor((white_rating - black_rating) / 100) * 100 AS INTEGER) AS gap_
          count(*) FILTER (WHERE winner = 'draw') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS draw_share
 FROM ({PREPARED_GAMES_SQL}) WHERE white_rating IS NOT NULL AND black_rating IS NOT NULL GROUP BY 1
 """
+
+
+def player_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, wins, losses, draws and rating range of every player account per month."""
+    g = raw_games(spark, folder)
+    return distributions.player_activity(g, epoch_millis("created_at"))
+
+
+PLAYER_ACTIVITY_SQL = """
+WITH g AS (
+  SELECT strftime(to_timestamp((CASE WHEN created_at < 1e11 THEN created_at * 1000 ELSE created_at END) / 1000.0), '%Y-%m') AS month,
+         winner, white_id, black_id, white_rating, black_rating
+  FROM games WHERE created_at IS NOT NULL),
+s AS (SELECT white_id AS player, month, 'white' AS side, white_rating AS rating, winner FROM g
+      UNION ALL SELECT black_id, month, 'black', black_rating, winner FROM g)
+SELECT player, month, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE winner = side) AS BIGINT) AS wins,
+       CAST(count(*) FILTER (WHERE winner = CASE WHEN side = 'white' THEN 'black' ELSE 'white' END) AS BIGINT) AS losses,
+       CAST(count(*) FILTER (WHERE winner = 'draw') AS BIGINT) AS draws,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM s WHERE player IS NOT NULL GROUP BY player, month
+"""
