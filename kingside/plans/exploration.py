@@ -418,3 +418,45 @@ SELECT player, month, CAST(count(*) AS BIGINT) AS games,
        min(rating) AS min_rating, max(rating) AS max_rating
 FROM s WHERE player IS NOT NULL GROUP BY player, month
 """
+
+
+# Time-control classes by estimated game length in seconds (base + 40 x increment),
+# upper bounds exclusive, as the Lichess server classifies games.
+TIME_CONTROL_CLASSES = [("ultrabullet", 30), ("bullet", 180), ("blitz", 480), ("rapid", 1500)]
+SLOWEST_CLASS = "classical"
+
+
+def time_control_class() -> F.Column:
+    """The class of a prepared game's time control; NULL when a part is missing or malformed."""
+    length = F.col("fix_time").cast("long") * 60 + F.col("variable_time").cast("long") * 40
+    out = None
+    for name, bound in TIME_CONTROL_CLASSES:
+        out = F.when(length < bound, F.lit(name)) if out is None else out.when(length < bound, F.lit(name))
+    return F.when(length.isNotNull(), out.otherwise(F.lit(SLOWEST_CLASS)))
+
+
+def time_control_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Games and outcome shares per time-control class (NULL: time control not readable)."""
+    prepared = prepared_games(spark, folder).withColumn("time_class", time_control_class())
+    return distributions.outcome_shares(prepared, "time_class", keep_null=True)
+
+
+TIME_CONTROL_OUTCOMES_SQL = f"""
+WITH p AS (
+  SELECT *, CASE WHEN CAST(fix_time AS BIGINT) * 60 + CAST(variable_time AS BIGINT) * 40 IS NULL THEN NULL
+                 WHEN CAST(fix_time AS BIGINT) * 60 + CAST(variable_time AS BIGINT) * 40 < 30 THEN 'ultrabullet'
+                 WHEN CAST(fix_time AS BIGINT) * 60 + CAST(variable_time AS BIGINT) * 40 < 180 THEN 'bullet'
+                 WHEN CAST(fix_time AS BIGINT) * 60 + CAST(variable_time AS BIGINT) * 40 < 480 THEN 'blitz'
+                 WHEN CAST(fix_time AS BIGINT) * 60 + CAST(variable_time AS BIGINT) * 40 < 1500 THEN 'rapid'
+                 ELSE 'classical' END AS time_class
+  FROM ({PREPARED_GAMES_SQL}))
+SELECT time_class, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) AS BIGINT) AS decided,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'white') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS white_share,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'black') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS black_share,
+       CASE WHEN count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) > 0 THEN
+         count(*) FILTER (WHERE winner = 'draw') / count(*) FILTER (WHERE winner IN ('white', 'black', 'draw')) END AS draw_share
+FROM p GROUP BY time_class
+"""
