@@ -95,6 +95,6 @@ def test_epoch_millis_reads_seconds(spark):
 def test_time_control_class_handles_huge_values(spark):
     from kingside.plans.exploration import time_control_class
 
-    df = spark.createDataFrame([(2147483647, 2147483647), (0, 1), (1, 0), (3, 2), (10, 5), (30, 0), (None, 1)], "fix_time int, variable_time int")
+    df = spark.createDataFrame([(2147483647, 2147483647), (0, 0), (1, 0), (3, 2), (10, 5), (30, 0), (None, 1)], "fix_time int, variable_time int")
     got = [r.c for r in df.select(time_control_class().alias("c")).collect()]
     assert got == ["classical", "ultrabullet", "bullet", "blitz", "rapid", "classical", None]
