@@ -25,6 +25,16 @@ def prepared_games(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.prepare_games(raw_games(spark, folder))
 
 
+def write_prepared_games(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the raw games, write the prepared table to its own folder and return it as read back."""
+    from kingside.session import new_output_dir
+    from kingside.sources.sink import read_result, write_result
+
+    out = output_dir or new_output_dir(spark, "prepared_games")
+    write_result(prepared_games(spark, folder), out)
+    return read_result(spark, out)
+
+
 # ---------------------------------------------------------------- scalar columns
 
 
