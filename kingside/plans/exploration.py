@@ -18,10 +18,12 @@ from kingside.sources.tables import read_table
 
 
 def raw_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw games table of the folder."""
     return read_table(spark, folder, "games")
 
 
 def prepared_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared games (composite label, time-control numbers, five columns dropped, draws on time removed)."""
     return prepare.prepare_games(raw_games(spark, folder))
 
 
@@ -39,6 +41,7 @@ def write_prepared_games(spark: SparkSession, folder: str, output_dir: str | Non
 
 
 def composite_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's winner and victory status joined into the composite outcome label."""
     g = raw_games(spark, folder)
     return g.select("id", "winner", "victory_status", composite_label("winner", "victory_status").alias("Target"))
 
@@ -47,6 +50,7 @@ COMPOSITE_LABEL_SQL = "SELECT id, winner, victory_status, concat_ws('-', winner,
 
 
 def split_time_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each time control cut at every literal '+', empty and spaced tokens kept."""
     g = raw_games(spark, folder)
     return g.select("id", "increment_code", split_literal("increment_code", "+").alias("tokens"))
 
@@ -55,6 +59,7 @@ SPLIT_FIELD_SQL = "SELECT id, increment_code, string_split(increment_code, '+')
 
 
 def time_control_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The first and second time-control tokens, NULL where absent."""
     g = raw_games(spark, folder)
     tokens = split_literal("increment_code", "+")
     return g.select("id", token_at(tokens, 0).alias("first_token"), token_at(tokens, 1).alias("second_token"))
@@ -83,6 +88,7 @@ FROM (SELECT id, unnest(string_split(increment_code, '+')) AS token,
 
 
 def time_control_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Base minutes and increment seconds parsed leniently from each time control."""
     g = raw_games(spark, folder)
     return prepare.with_time_control(g.select("id", "increment_code"))
 
@@ -100,6 +106,7 @@ PREPARE_GAMES_SQL = PREPARED_GAMES_SQL
 
 
 def excluded_draws_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw games without draws lost on time (exact match; NULLs stay)."""
     return prepare.exclude_matching(raw_games(spark, folder), {"winner": "draw", "victory_status": "outoftime"})
 
 
@@ -121,6 +128,7 @@ FROM ({PREPARED_GAMES_SQL})
 
 
 def continuous_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric, non-boolean prepared columns: the inputs of the correlation matrix."""
     return prepare.numeric_columns(prepared_games(spark, folder))
 
 
@@ -130,6 +138,7 @@ SELECT turns, white_rating, black_rating, opening_ply, fix_time, variable_time F
 
 
 def rating_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Turns, both ratings and the opening length of every raw game."""
     return prepare.select_columns(raw_games(spark, folder), ["turns", "white_rating", "black_rating", "opening_ply"])
 
 
@@ -139,6 +148,7 @@ SELECT_COLUMNS_SQL = "SELECT turns, white_rating, black_rating, opening_ply FROM
 
 
 def games_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: NULLs per raw games column."""
     return profiling.null_counts(raw_games(spark, folder))
 
 
@@ -146,6 +156,7 @@ NULL_COUNTS_SQL = "SELECT " + ", ".join(f"CAST(count(*) - count({c}) AS BIGINT)
 
 
 def games_null_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw game, which columns are NULL."""
     return profiling.null_flags(raw_games(spark, folder), key="id")
 
 
@@ -153,10 +164,12 @@ NULL_FLAGS_SQL = "SELECT id, " + ", ".join(f"{c} IS NULL AS {c}_null" for c in R
 
 
 def games_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names and short type names of the raw games table; reads no rows."""
     return profiling.schema_report(spark, raw_games(spark, folder))
 
 
 def games_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed count, mean, sample stddev, min and max of every non-boolean raw column."""
     return profiling.summary_stats(raw_games(spark, folder))
 
 
@@ -185,6 +198,7 @@ SUMMARY_STATS_SQL = _summary_sql()
 
 
 def games_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 15 raw games by id, then last move, turns and white rating (NULL first)."""
     return profiling.preview_rows(raw_games(spark, folder), ["id", "last_move_at", "turns", "white_rating"], n=15)
 
 
@@ -196,6 +210,7 @@ SELECT * FROM (
 
 
 def repeated_game_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Game ids occurring in more than one row, with row and distinct-version counts."""
     return profiling.repeated_keys(raw_games(spark, folder), key="id")
 
 
@@ -208,6 +223,7 @@ FROM (SELECT *, count(*) AS c FROM games GROUP BY ALL) GROUP BY id HAVING sum(c)
 
 
 def winner_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared games per winner value as stored."""
     return distributions.category_counts(prepared_games(spark, folder), "winner")
 
 
@@ -215,6 +231,7 @@ WINNER_COUNTS_SQL = f"SELECT winner, CAST(count(*) AS BIGINT) AS n FROM ({PREPAR
 
 
 def target_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared games per composite outcome as stored."""
     return distributions.category_counts(prepared_games(spark, folder), "Target")
 
 
@@ -233,6 +250,7 @@ FROM ({PREPARED_GAMES_SQL}) GROUP BY Target
 
 
 def opening_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening codes ranked by their share of prepared games."""
     return distributions.ranked_frequency(prepared_games(spark, folder), "opening_eco")
 
 
@@ -245,6 +263,7 @@ FROM (SELECT opening_eco, CAST(count(*) AS BIGINT) AS n FROM ({PREPARED_GAMES_SQ
 
 
 def pearson(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every pair of the six continuous prepared columns."""
     return correlation.pearson_matrix(prepared_games(spark, folder), CONTINUOUS_COLUMNS)
 
 
@@ -287,6 +306,7 @@ GROUP BY s.measure, s.{groups}, s.n, s.q1, s.median, s.q3{mean_out}
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot numbers of base and increment time per composite outcome."""
     return distributions.box_summary(prepared_games(spark, folder), ["Target"], ["fix_time", "variable_time"]).select(
         "measure", "Target", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "mean"
     )
@@ -296,6 +316,7 @@ BOX_STATS_SQL = _box_sql("Target", ["fix_time", "variable_time"], with_mean=True
 
 
 def box_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared games whose base or increment time lies beyond their outcome's whiskers."""
     return distributions.box_outliers(prepared_games(spark, folder), ["Target"], ["fix_time", "variable_time"])
 
 
@@ -310,6 +331,7 @@ WHERE l.value < b.q1 - 1.5 * (b.q3 - b.q1) OR l.value > b.q3 + 1.5 * (b.q3 - b.q
 
 
 def rating_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and whiskers of both ratings per opening length."""
     out = distributions.box_summary(
         prepared_games(spark, folder), ["opening_ply"], ["white_rating", "black_rating"], with_mean=False
     )
@@ -320,6 +342,7 @@ RATING_QUARTILES_SQL = _box_sql("opening_ply", ["white_rating", "black_rating"],
 
 
 def rating_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian kernel density of both ratings per opening length, 100 points each."""
     return distributions.kernel_density(prepared_games(spark, folder), ["opening_ply"], ["white_rating", "black_rating"]).select(
         "measure", "opening_ply", "point", "x", "density"
     )
@@ -341,20 +364,24 @@ GROUP BY g.measure, g.opening_ply, g.point, g.x, g.n, g.h
 
 
 def approx_rating_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of both ratings per opening length within 1% rank error, exact counts."""
     return distributions.approx_quartiles(prepared_games(spark, folder), ["opening_ply"], ["white_rating", "black_rating"])
 
 
 def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of base and increment time per outcome within 1% rank error, exact counts and means."""
     return distributions.approx_quartiles(
         prepared_games(spark, folder), ["Target"], ["fix_time", "variable_time"], with_mean=True
     )
 
 
 def approx_opening_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening codes holding at least 1% of prepared games, with their counts."""
     return distributions.heavy_hitters(prepared_games(spark, folder), "opening_eco", min_share=0.01)
 
 
 def monthly_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct player accounts per UTC month of the game start."""
     g = raw_games(spark, folder)
     return distributions.monthly_distinct(g, epoch_millis("created_at"), ["white_id", "black_id"])
 

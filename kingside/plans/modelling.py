@@ -55,6 +55,7 @@ def model_inputs(prepared: DataFrame, label_column: str = "Target") -> ModelInpu
 
 
 def target_inputs(spark: SparkSession, folder: str) -> ModelInputs:
+    """Model inputs for the composite outcome label."""
     return model_inputs(prepared_games(spark, folder), "Target")
 
 
@@ -69,38 +70,46 @@ def split(inputs: ModelInputs) -> tuple[DataFrame, DataFrame]:
 
 
 def outcome_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Value-to-index dictionaries of the composite outcome and the opening code."""
     return encoding.category_dictionary(prepared_games(spark, folder), ["Target", "opening_eco"])
 
 
 def indexed_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared games with the outcome and opening code replaced by their indices."""
     inputs = target_inputs(spark, folder)
     return inputs.indexed.select("id", "Target", "Target_", "opening_eco", "opening_eco_")
 
 
 def outcome_labels_as_float(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome index as a single-precision label."""
     inputs = target_inputs(spark, folder)
     return inputs.indexed.select("id", "Target", F.col("Target_").cast("float").alias("label"))
 
 
 def decoded_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome indices turned back into names with the fitted dictionary."""
     inputs = target_inputs(spark, folder)
     decoded = encoding.decode(inputs.indexed, "Target_", inputs.class_names, name="name")
     return decoded.select("id", "Target_", "name")
 
 
 def assembled_outcome_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight model-input slots and the label of every complete prepared game."""
     return target_inputs(spark, folder).rows
 
 
 def stratified_outcome_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable 70% sample of every outcome class of the prepared games."""
     return sampling.stratified_sample(prepared_games(spark, folder), "Target", SPLIT_FRACTION, key="id", salt=SPLIT_SALT)
 
 
 def held_out_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct model inputs equal to no training row: the test side of the split."""
     return split(target_inputs(spark, folder))[1]
 
 
 def outcome_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows (repeats kept) and de-duplicated test rows, with their role."""
     train, test = split(target_inputs(spark, folder))
     return train.select(F.lit("train").alias("role"), *TUPLE_COLUMNS).unionByName(
         test.select(F.lit("test").alias("role"), *TUPLE_COLUMNS)
@@ -108,6 +117,7 @@ def outcome_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcome_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """The fold (0-4) of every training row, from a hash of its id."""
     train, _ = split(target_inputs(spark, folder))
     return sampling.with_folds(train, NUM_FOLDS, key="id", salt=FOLD_SALT).select("id", "label", "fold")
 
@@ -130,30 +140,37 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_gap_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts of the winner against the rating-gap stand-in prediction."""
     return _cells(spark, folder)
 
 
 def rating_gap_confusion_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating-gap confusion matrix divided by its row sums."""
     return evaluation.normalized_cells(_cells(spark, folder))
 
 
 def rating_gap_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the rating-gap stand-in prediction."""
     return evaluation.accuracy(_cells(spark, folder))
 
 
 def rating_gap_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision of every class under the rating-gap stand-in prediction."""
     return evaluation.precision_by_class(_cells(spark, folder))
 
 
 def rating_gap_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall of every class under the rating-gap stand-in prediction."""
     return evaluation.recall_by_class(_cells(spark, folder))
 
 
 def rating_gap_weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
+    """Support-weighted F1 of the rating-gap stand-in prediction."""
     return evaluation.weighted_f1(_cells(spark, folder))
 
 
 def rating_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, precision and recall of the most frequent class, and weighted F1."""
     return evaluation.metric_report(_cells(spark, folder))
 
 
@@ -170,6 +187,7 @@ def winner_recall_vs_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_rating_gap_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation rows numbered in order of prediction, id and label."""
     rows = rating_gap_rows(spark, folder)
     return with_position(rows, ["prediction", "id", "label"]).select("position", "id", "label", "prediction")
 

@@ -21,6 +21,7 @@ GAME_FILES_SCHEMA = T.StructType(
 
 
 def stream_target_counts(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the games table and keep prepared-game counts per composite outcome."""
     out = output_dir or new_output_dir(spark, "stream_target_counts")
     q = audits.running_target_counts(table_stream(spark, folder, "games", RAW_GAMES_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
@@ -28,6 +29,7 @@ def stream_target_counts(spark: SparkSession, folder: str, output_dir: str | Non
 
 
 def stream_null_counts(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the games table and keep the per-column NULL audit."""
     out = output_dir or new_output_dir(spark, "stream_null_counts")
     q = audits.running_null_counts(table_stream(spark, folder, "games", RAW_GAMES_SCHEMA), f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
@@ -35,6 +37,7 @@ def stream_null_counts(spark: SparkSession, folder: str, output_dir: str | None
 
 
 def stream_game_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the drops into the games and quarantine tables; returns the ingested games."""
     out = output_dir or new_output_dir(spark, "stream_game_files")
     q = drops.ingest_stream(table_stream(spark, folder, "game_files", GAME_FILES_SCHEMA), out, f"{out}/checkpoint")
     q.awaitTermination()
@@ -42,6 +45,7 @@ def stream_game_files(spark: SparkSession, folder: str, output_dir: str | None =
 
 
 def stream_hourly_outcomes(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the drops into hourly outcome counts with a one-day lateness limit."""
     out = output_dir or new_output_dir(spark, "stream_hourly_outcomes")
     q = drops.hourly_stream(table_stream(spark, folder, "game_files", GAME_FILES_SCHEMA), out, f"{out}/checkpoint")
     q.awaitTermination()
