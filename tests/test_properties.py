@@ -73,3 +73,17 @@ def test_no_python_in_query_plans(spark, small_dir):
     for job, _ in CHECKED:
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan, job.__name__
+
+
+def test_csv_round_trip_keeps_awkward_values(spark, scratch):
+    import uuid
+
+    from kingside.sources.csv_files import write_csv
+
+    # Made-up values for the test: separators, quotes, line breaks, edge spaces, empty versus NULL.
+    values = ['a,b', 'say "hi"', "two\nlines", "crlf\r\nend", "bare\rcr", " lead", "trail ", "", None, "ünï", '"', "\\"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, s string")
+    out = f"{scratch}/awkward-{uuid.uuid4().hex[:6]}"
+    write_csv(df, out)
+    back = read_games_csv(spark, out, schema=df.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
