@@ -14,7 +14,7 @@ from kingside.plans import pipeline
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Chess games: prepare, explore and classify outcomes on Spark")
+    parser = argparse.ArgumentParser(prog="kingside", description="Chess games: prepare, explore and classify outcomes on Spark")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder holding games.parquet (and the other tables)")
     source.add_argument("--csv", help="CSV games export with a header; exploration only")
