@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARS = 50_000
 
 #: Unicode's white space, as the split pattern's \s has it.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White-space runs that the pattern's look-ahead would take too deep a stack for.
 _LONG_SPACE = re.compile(f"[{_SPACE}]{{10000,}}")
 #: A match always ends before white space, and between these ASCII and CJK letters and what follows them here.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kingside.llm import bpe, decontaminate, licenses, quality, toxicity, warc
+from kingside.llm import bpe, decontaminate, fingerprints, licenses, lines, minhash, quality, toxicity, warc
 from kingside.session import new_output_dir
 from kingside.sources.tables import read_table
 
@@ -80,3 +80,23 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     warc.archive(pages.select(F.col("page_id").cast("long").alias("record_id"), F.col("url").alias("uri"), F.col("html").alias("payload")), full)
     warc.deduplicate(spark, full, lean)
     return warc.resolve(warc.read_archive(spark, lean)).select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by pairs of consecutive words."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"), width=2)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of each document repeat an earlier line of the corpus, exactly or nearly."""
+    docs = read_table(spark, folder, "documents")
+    repeats = F.when(F.col("repeats"), F.col("line"))
+    found = lines.repeated_lines(docs).groupBy("doc_id").agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_set(repeats)).alias("repeated_lines"))
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.size(F.coalesce("repeated_lines", F.array())).cast("long").alias("n_repeated"), "repeated_lines"
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, to see how well they tell copies from strangers."""
+    return fingerprints.edited_fingerprints(read_table(spark, folder, "documents"))

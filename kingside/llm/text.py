@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Maps A-Z to a-z and every other ASCII character but 0-9 and a-z to a space.
-_ALPHANUMERIC = bytes(
+ALPHANUMERIC = bytes(
     c if c >= 0x80 or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <= 0x5A else 0x20 for c in range(256)
 )
 
@@ -26,7 +26,7 @@ PART_BYTES = 8 << 20
 
 def alphanumeric_words(text: bytes) -> list[bytes]:
     """Lower-cased runs of ASCII letters and digits and of non-ASCII characters."""
-    return text.translate(_ALPHANUMERIC).split()
+    return text.translate(ALPHANUMERIC).split()
 
 
 def spaced_words(text: bytes) -> list[bytes]:
