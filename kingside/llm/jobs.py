@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kingside.llm import bpe, decontaminate, fingerprints, licenses, lines, minhash, quality, toxicity, warc
+from kingside.llm import bpe, decontaminate, fingerprints, licenses, lines, minhash, passages, quality, toxicity, warc
 from kingside.session import new_output_dir
 from kingside.sources.tables import read_table
 
@@ -100,3 +100,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of edited copies, to see how well they tell copies from strangers."""
     return fingerprints.edited_fingerprints(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words and more that a document shares with an earlier one."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
