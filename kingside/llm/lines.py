@@ -23,7 +23,7 @@ from kingside.llm.text import ALPHANUMERIC, add_columns, parts, texts_of
 
 WIDTH = 5
 #: Words are counted in a table of fixed size, whatever the vocabulary; words that share a place only blur the order.
-COUNT_BITS = 20
+COUNT_BITS = 17
 #: Lines of fewer words (headings, separators) recur by chance and are left alone.
 LEAST_WORDS = 3
 #: A token's number: its rarity first, so that sorting puts rare tokens in front, then bits of its hash.
