@@ -23,6 +23,8 @@ PARTS = 1 + PARTS_PER_RATE * RATES
 HASH_DIGITS = 4
 #: Documents that are put in order together.
 RUN_ROWS = 2000
+#: Runs in all, at most; beyond that they get longer. One row for each is broadcast.
+MOST_RUNS = 100_000
 
 
 def terms(text: Column) -> Column:
@@ -77,7 +79,7 @@ def in_runs(docs: DataFrame) -> DataFrame:
     to the last run, where it stands at the end.
     """
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * RUN_ROWS // max(n, 1))
+    width = max(1, ((high or 0) - (low or 0) + 1) * RUN_ROWS // max(n, 1), -(-((high or 0) - (low or 0) + 1) // MOST_RUNS))
     run = F.floor((F.col("doc_id") - (low or 0)) / width)
     heads = docs.groupBy(run.alias("run")).agg(F.min("doc_id").alias("head"))
     order = Window.orderBy("run")
@@ -85,7 +87,7 @@ def in_runs(docs: DataFrame) -> DataFrame:
     heads = heads.select("head", F.coalesce(F.lag("run").over(order), final).alias("host"), F.lag("run").over(order).isNull().alias("wraps"))
     own = F.struct(run.alias("run"), F.lit(False).alias("guest"), F.lit(False).alias("last"))
     visit = F.struct(F.col("host").alias("run"), F.lit(True).alias("guest"), F.col("wraps").alias("last"))
-    placed = docs.join(heads, F.col("doc_id") == F.col("head"), "left")
+    placed = docs.join(F.broadcast(heads), F.col("doc_id") == F.col("head"), "left")
     return placed.select(*docs.columns, F.inline(F.when(F.col("head").isNull(), F.array(own)).otherwise(F.array(own, visit))))
 
 
@@ -109,14 +111,16 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     facts = both.select(
         "run",
         F.monotonically_increasing_id().alias("row"),
-        F.struct("last", "doc_id", "guest", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.xxhash64("text").alias("text_hash"), F.xxhash64("edited").alias("edited_hash"), F.size(own).alias("own")).alias("facts"),
+        F.struct("last", "doc_id", "guest", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.xxhash64("text").alias("text_hash"), F.xxhash64("edited").alias("edited_hash")).alias("facts"),
+        F.size(own).alias("own"),
         F.concat(own, F.array(F.lit("")), changed).alias("terms"),
     )
     # Runs stay together from here on: the lexicon is broadcast, and grouping and the second window need no shuffle.
-    found = facts.select("run", "row", "facts", F.posexplode("terms").alias("place", "term")).join(F.broadcast(lexicon), "term")
+    # What is known of a document travels with its empty term alone.
+    found = facts.select("run", "row", "own", "facts", F.posexplode("terms").alias("place", "term")).withColumn("facts", F.when(F.col("term") == "", F.col("facts"))).join(F.broadcast(lexicon), "term")
     term = F.when(F.col("hash").isNotNull(), F.struct("hash", "parts"))
-    mine = F.col("place") < F.col("facts.own")
-    gathered = found.groupBy("run", "row").agg(F.first("facts").alias("facts"), F.sort_array(F.collect_list(F.when(mine, term))).alias("own_terms"), F.sort_array(F.collect_list(F.when(~mine, term))).alias("edited_terms"))
+    mine = F.col("place") < F.col("own")
+    gathered = found.groupBy("run", "row").agg(F.first("facts", ignorenulls=True).alias("facts"), F.sort_array(F.collect_list(F.when(mine, term))).alias("own_terms"), F.sort_array(F.collect_list(F.when(~mine, term))).alias("edited_terms"))
     prints = gathered.select(
         "run", "facts.*", fingerprint(F.col("own_terms"), F.col("facts.text_hash")).alias("fingerprint"), fingerprint(F.col("edited_terms"), F.col("facts.edited_hash")).alias("edited_fingerprint")
     )
