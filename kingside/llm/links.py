@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from kingside.llm.graph import components
 from kingside.llm.tables import stored
 
+#: Random orders tried before the components left in a group are compared in full.
+ROUNDS = 2
+
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
@@ -35,6 +38,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_values", "b_values").mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def likeliest(meetings: DataFrame) -> DataFrame:
+    """For each b the a that it shares most groups with: one pair a node, from one row a shared group."""
+    return meetings.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+
+
 def linked_components(
     members: DataFrame, facts: DataFrame, sets: DataFrame, percent: int, alike: Column, near: Column, placed: Column | None = None
 ) -> DataFrame:
@@ -46,9 +54,9 @@ def linked_components(
     likely they are, from the facts as columns ``a_...`` and ``b_...``;
     ``placed`` may add a condition on further columns of ``members``.
 
-    Each node is compared with its groups' leads first. Then, in groups that
-    still hold several components, what lies outside the lead's component is
-    compared with the rest. So a group of mutual near copies takes one pass,
+    Each node is compared with the likeliest of its groups' leads first, then with a few random
+    nodes of each group if need be. At last, in groups that still hold several components, what lies outside the lead's component is
+    compared with the rest. So a group of mutual near copies takes a pass or two,
     and no link between components is missed.
     """
     more = [c for c in members.columns if c not in ("group", "node", "lead")]
@@ -57,7 +65,7 @@ def linked_components(
         return df.select(*[F.col(c).alias(s if c == "node" else f"{s}_{c}") for c in df.columns])
 
     known = {s: side(facts, s) for s in "ab"}
-    stars = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    stars = likeliest(members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")))
     links = stored(confirmed(stars.join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent), "links")
     labels = components(links)
 
@@ -67,6 +75,14 @@ def linked_components(
             df = df.join(own, c, "left").withColumn(f"{c}_to", F.coalesce(f"{c}_to", c))
         return df
 
+    # Whoever is not with its lead yet meets the first node of each of its groups in a few random orders.
+    for order in range(ROUNDS):
+        apart = labelled(members, "lead", "node").where("lead_to <> node_to").select("group", "node").distinct()
+        drawn = members.join(apart.select("group").distinct(), "group", "semi").groupBy("group").agg(F.min_by("node", F.xxhash64("node", F.lit(order))).alias("drawn"))
+        pairs = labelled(likeliest(apart.join(drawn, "group").select(F.col("drawn").alias("a"), F.col("node").alias("b"))), "a", "b").where("a_to <> b_to")
+        links = stored(links.unionByName(confirmed(pairs.select("a", "b").join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent)), "links")
+        labels = components(links)
+
     apart = labelled(members, "lead", "node")
     strays = apart.where("lead_to <> node_to").select("group", "node", F.col("node_to").alias("to"), *more)
     mixed = apart.join(strays.select("group").distinct(), "group", "semi").select("group", "node", F.col("node_to").alias("to"), *more)

@@ -27,7 +27,7 @@ from kingside.llm.text import add_columns, spaced_words, texts_of
 
 BANDS, ROWS = 32, 5
 #: Bits of each minimum that a packed signature keeps.
-KEPT_BITS = 2
+KEPT_BITS = 4
 #: Shingles hashed at a time, so that a very long text needs no more memory than others.
 _BLOCK = 2048
 
@@ -90,11 +90,14 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
 
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity from two packed signatures, corrected for bits that agree by chance."""
-    differ = F.aggregate(
-        F.zip_with(a, b, lambda x, y: F.bit_count((x.bitwiseXOR(y)).bitwiseOR(F.shiftrightunsigned(x.bitwiseXOR(y), 1)).bitwiseAND(F.lit(0x5555555555555555)))),
-        F.lit(0),
-        lambda total, n: total + n,
-    )
+
+    def differing(x: Column, y: Column) -> Column:
+        folded = x.bitwiseXOR(y)
+        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 1))
+        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2))
+        return F.bit_count(folded.bitwiseAND(F.lit(0x1111111111111111)))
+
+    differ = F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda total, n: total + n)
     chance = 2.0**-KEPT_BITS
     return (1 - differ / F.lit(float(BANDS * ROWS)) - chance) / (1 - chance)
 
@@ -139,8 +142,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _likely(similarity: Column, percent: int) -> Column:
-    """Whether an estimate is within six standard errors of the threshold, or above."""
-    return similarity >= percent / 100 - 6 * 0.038
+    """Whether an estimate is within five standard errors of the threshold, or above."""
+    return similarity >= percent / 100 - 5 * 0.033
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -162,10 +165,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = stored(members.join(groups, "band").withColumnRenamed("band", "group"), "band-members")
     sets = stored(_full_sets(docs, nodes.select("doc_id", "node").join(members.select("node").distinct(), "node", "semi"), width), "shingle-sets")
 
-    facts = nodes.select("node", F.col("n_shingles").alias("n"), "bits")
+    facts = nodes.select("node", F.col("n_shingles").alias("n"), "bits", "bands")
     near = estimated_similarity(F.col("a_bits"), F.col("b_bits"))
     alike = (F.greatest("a_n", "b_n") * percent <= 100 * F.least("a_n", "b_n")) & _likely(near, percent)
-    labels = linked_components(members, facts, sets, percent, alike, near)
+    # Of the bands that two nodes share, the first one alone brings them together.
+    shared = F.filter(F.zip_with("a_bands", "b_bands", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
+    labels = linked_components(members, facts, sets, percent, alike, near, F.get(shared, F.lit(0)) == F.col("a_group"))
 
     whole = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
