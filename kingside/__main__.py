@@ -17,14 +17,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="kingside", description="Chess games: prepare, explore and classify outcomes on Spark")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder holding games.parquet (and the other tables)")
-    source.add_argument("--csv", help="CSV games export with a header; exploration only")
+    source.add_argument("--csv", help="CSV games export with a header")
+    parser.add_argument("--explore-only", action="store_true", help="leave out the classifiers")
     parser.add_argument("--out", required=True, help="folder for the result tables (must not exist)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("kingside").getOrCreate()
     if args.tables:
-        manifest = pipeline.run(spark, spark.read.parquet(f"{args.tables.rstrip('/')}/games.parquet"), args.tables, args.out)
+        manifest = pipeline.run(spark.read.parquet(f"{args.tables.rstrip('/')}/games.parquet"), args.out, not args.explore_only)
     else:
-        manifest = pipeline.csv_exploration(spark, args.csv, args.out)
+        manifest = pipeline.csv_pipeline(spark, args.csv, args.out, not args.explore_only)
     manifest.show(truncate=False)
 
 

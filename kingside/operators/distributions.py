@@ -51,9 +51,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01) -> DataFr
     skewed the data.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_estimate"))
-    total = F.sum("n_estimate").over(Window.partitionBy())
-    with_total = counts.select(column, "n_estimate", total.alias("_total"))
-    return with_total.where(F.col("n_estimate") >= F.lit(min_share) * F.col("_total")).select(column, "n_estimate")
+    total = df.agg(F.count(column)).first()[0]
+    return counts.where(F.col("n_estimate") >= F.lit(min_share) * F.lit(total))
 
 
 def melt(df: DataFrame, groups: Sequence[str], measures: Sequence[str], measure: str = "measure", value: str = "value") -> DataFrame:

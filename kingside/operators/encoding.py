@@ -2,7 +2,7 @@
 
 A dictionary maps each distinct non-NULL value of a column to an index, most
 frequent first (ties by value in code-point order). It is computed as a
-distributed aggregation; only its labels, whose count is checked, reach the
+distributed aggregation; only its labels reach the
 driver to build a Spark ML ``StringIndexerModel``.
 """
 
@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 
 from kingside.schema import FEATURE_SLOTS
 
-# Categorical inputs of a forest need one bin per category, so a usable
-# dictionary is small; anything larger is refused rather than collected.
-MAX_DICTIONARY_SIZE = 100_000
-
-
 def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, idx, n): each column counted on its own, NULL left out."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
@@ -30,13 +25,10 @@ def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select("column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("idx"), "n")
 
 
-def dictionary_labels(dictionary: DataFrame, column: str, max_size: int = MAX_DICTIONARY_SIZE) -> list[str]:
-    """The labels of one column's dictionary in index order (size checked before collecting)."""
+def dictionary_labels(dictionary: DataFrame, column: str) -> list[str]:
+    """The labels of one column's dictionary in index order."""
     entries = dictionary.where(F.col("column_name") == column)
-    size = entries.count()
-    if size > max_size:
-        raise ValueError(f"{column} has {size} categories, more than {max_size}; it cannot be a categorical input")
-    return [r["value"] for r in entries.orderBy("idx").select("value").collect()]
+    return [r["value"] for r in entries.orderBy("idx").select("value").toLocalIterator()]
 
 
 def fit_indexer(

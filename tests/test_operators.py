@@ -163,3 +163,14 @@ def test_heavy_hitters_and_approx_quartiles(spark):
     for p, v in [(0.25, q.q1), (0.5, q.median), (0.75, q.q3)]:
         below = v
         assert below <= p * n + 0.01 * n and below + 1 >= p * n - 0.01 * n
+
+
+def test_many_categories_can_be_indexed(spark):
+    df = spark.range(120_000).select(F.col("id").cast("string").alias("p"))
+    model, _, _ = encoding.fit_indexer(df, ["p"])
+    assert encoding.index_categories(df, model).select("p_").distinct().count() == 120_000
+
+
+def test_metric_report_without_rows(spark):
+    cells = evaluation.confusion_cells(spark.createDataFrame([], "label double, prediction double"))
+    assert [tuple(r) for r in evaluation.metric_report(cells).collect()] == [(None,) * 5]
