@@ -16,7 +16,7 @@ ColumnLike = Column | str
 # ASCII white space as Java and RE2 both understand it.
 _WS = r"[ \t\n\x0B\f\r]"
 # An optional minus, ASCII digits, and an optional fractional part.
-LENIENT_INT_PATTERN = rf"^{_WS}*-?[0-9]+(\.[0-9]+)?{_WS}*$"
+LENIENT_INT_PATTERN = rf"^{_WS}*-?[0-9]+(\.[0-9]+)?{_WS}*\z"
 _LEADING_INT = rf"^{_WS}*(-?[0-9]+)"
 
 

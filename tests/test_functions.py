@@ -98,3 +98,8 @@ def test_time_control_class_handles_huge_values(spark):
     df = spark.createDataFrame([(2147483647, 2147483647), (0, 0), (1, 0), (3, 2), (10, 5), (30, 0), (None, 1)], "fix_time int, variable_time int")
     got = [r.c for r in df.select(time_control_class().alias("c")).collect()]
     assert got == ["classical", "ultrabullet", "bullet", "blitz", "rapid", "classical", None]
+
+
+def test_only_ascii_white_space_may_follow_a_number(spark):
+    df = spark.createDataFrame([("15",), ("15 \n",), ("15\u0085",), ("15\u2028",)], "t string")
+    assert [r[0] for r in df.select(lenient_int("t")).collect()] == [15, 15, None, None]
