@@ -3,8 +3,9 @@
 A line's tokens are its runs of five words. They are ordered by rarity, as the
 counts of their words suggest it, so two lines that share four fifths of their
 tokens must share one among the first fifth of either (prefix filter). Only
-lines that do are compared, and only if their lengths and the places of the
-shared token still allow that much overlap.
+lines that do are compared. Each first meets one line of its groups; those left apart
+are ordered once more by the true counts of their tokens, and compared if their
+lengths and the places of the shared token still allow that much overlap.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kingside.llm.links import linked_components
+from kingside.llm.links import linked_components, with_leads
 from kingside.llm.minhash import WordHashes
 from kingside.llm.tables import stored
 from kingside.llm.text import ALPHANUMERIC, add_columns, parts, texts_of
@@ -165,19 +166,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     rarity = word_rarity(docs)
     lines = stored(_line_sets(docs, rarity, percent), "lines")
-    postings = lines.select("node", "n", F.posexplode("tokens").alias("place", "group"))
-    groups = postings.groupBy("group").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last").drop("last")
-    members = stored(postings.join(groups, "group").distinct(), "line-members")
-    nodes = members.groupBy("node").agg(F.max("n").alias("n"))
+    distinct = lines.dropDuplicates(["node"])
+    members = with_leads(distinct.select("node", F.explode("tokens").alias("group")))
+    nodes = distinct.select("node", "n").join(members.select("node").distinct(), "node", "semi")
     where = lines.select("node", "doc_id").join(nodes.select("node"), "node", "semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = stored(_line_sets(docs, rarity, percent, where.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))).dropDuplicates(["node"]), "line-tokens")
 
     a, b = F.col("a_n"), F.col("b_n")
     fits = F.greatest(a, b) * percent <= 100 * F.least(a, b)
-    # What both can still share before and after the token they have in common.
-    common = F.least("a_place", "b_place") + 1 + F.least(a - F.col("a_place"), b - F.col("b_place")) - 1
-    enough = common * (100 + percent) >= percent * (a + b)
-    labels = linked_components(members.drop("n"), nodes, sets, percent, fits, F.least(a, b) / F.greatest(a, b), enough)
+    labels = linked_components(members, nodes, sets, percent, fits, F.least(a, b) / F.greatest(a, b), by_rarity=True)
 
     found = lines.select("doc_id", "line", "node").join(labels, "node", "left").withColumn("class", F.coalesce("component", "node"))
     first = found.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first"))

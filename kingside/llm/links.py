@@ -17,8 +17,19 @@ from pyspark.sql import functions as F
 from kingside.llm.graph import components
 from kingside.llm.tables import stored
 
-#: Random orders tried before the components left in a group are compared in full.
-ROUNDS = 2
+#: 512 bits of a set: each says whether an odd number of elements fall on it.
+OUTLINE = "transform(sequence(0, 7), k -> aggregate(filter(values, v -> (v & 7) = k), 0L, (bits, v) -> bits ^ shiftleft(1L, cast(shiftright(v, 3) & 63 as int))))"
+
+
+def outlines_fit(percent: int) -> Column:
+    """Whether two sets can be similar by their sizes ``a_n`` and ``b_n`` and their outlines.
+
+    Every bit that differs stands for an element that only one of them has, so
+    no similar pair is turned away.
+    """
+    a, b, both = F.col("a_outline"), F.col("b_outline"), F.col("a_n") + F.col("b_n")
+    differing = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(8)), F.lit(0))
+    return differing * (100 + percent) <= both * (100 - percent)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -43,28 +54,88 @@ def likeliest(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
 
 
+def with_leads(postings: DataFrame) -> DataFrame:
+    """(group, node, score, lead) of each group of several nodes in ``postings`` (group, node).
+
+    A node scores by the sizes of its groups, and each group is led by its best.
+    Where many edited copies go back to one text, the text itself shares more
+    with each copy than they do with each other, and so it leads them.
+    """
+    sizes = postings.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    grouped = stored(postings.join(sizes, "group"), "groups")
+    scores = grouped.groupBy("node").agg(F.sum("size").alias("score"))
+    scored = grouped.drop("size").join(scores, "node")
+    leads = scored.groupBy("group").agg(F.max(F.struct("score", "node")).alias("best")).select("group", F.col("best.node").alias("lead"))
+    return stored(scored.join(leads, "group"), "group-members")
+
+
+def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
+    """(group, node, n, place) for the elements that a similar set must share one of, by their true counts in ``sets``.
+
+    Elements are ordered by how many of these sets hold them. What only one set
+    holds comes first and needs no row, so a run of elements that very many sets
+    share counts only where it fills at least ``percent`` of a set.
+    """
+    held = sets.select("node", F.size("values").alias("n"), F.explode("values").alias("group"))
+    counts = held.groupBy("group").count().where("count > 1")
+    ordered = held.join(counts, "group").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("count", "group"))).alias("shared"))
+    alone = F.col("n") - F.size("shared")
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    reached = ordered.where(first > alone).select("node", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), first - alone)).alias("at", "element"))
+    return reached.select("element.group", "node", "n", (F.col("alone") + F.col("at")).alias("place"))
+
+
+def _pairs_by_rarity(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, a_to, b_to, near) of sets in different components that may be similar, among ``apart`` (node, to)."""
+    sets = sets.join(apart, "node")
+    outlines = sets.select("node", "to", F.expr(OUTLINE).alias("outline"))
+    members = stored(rarest_first(sets, percent).join(outlines, "node"), "rarest-elements")
+    mixed = members.groupBy("group").agg(F.min("to").alias("least"), F.max("to").alias("most")).where("least <> most").select("group")
+    members = members.join(mixed, "group", "semi")
+    a, b = (members.select("group", *[F.col(c).alias(f"{s}_{c}") for c in ("node", "n", "place", "to", "outline")]) for s in "ab")
+    # The smaller set of a similar pair has the shared element even earlier.
+    a = a.where(F.col("a_place") <= F.col("a_n") - F.ceil(F.col("a_n") * 2 * percent / (100 + percent)))
+    smaller = F.struct("a_n", "a_node") < F.struct("b_n", "b_node")
+    # What both can still share before and after the element they have in common.
+    common = F.least("a_place", "b_place") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    enough = (common * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent) & (F.col("b_n") * percent <= F.col("a_n") * 100)
+    met = a.join(b, "group").where((F.col("a_to") != F.col("b_to")) & smaller & enough & outlines_fit(percent))
+    return met.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_to", "b_to", (F.col("a_n") / F.col("b_n")).alias("near")).distinct()
+
+
+def _side(df: DataFrame, s: str) -> DataFrame:
+    """Columns of one side of a pair: the node under the side's name, the others with it in front."""
+    return df.select(*[F.col(c).alias(s if c == "node" else f"{s}_{c}") for c in df.columns])
+
+
+def _pairs_as_grouped(apart: DataFrame, facts: DataFrame, alike: Column, near: Column, placed: Column | None) -> DataFrame:
+    """(a, b, a_to, b_to, near) of what may be similar: whoever is not in its lead's component, with the rest of the group."""
+    strays = apart.where("lead_to <> node_to").select("group", "node", F.col("node_to").alias("to"))
+    mixed = apart.join(strays.select("group").distinct(), "group", "semi").select("group", "node", F.col("node_to").alias("to"))
+    met = (F.col("a_group") == F.col("b_group")) & (F.col("a_to") != F.col("b_to")) & alike
+    rest = _side(strays.join(facts, "node"), "a").join(_side(mixed.join(facts, "node"), "b"), met if placed is None else met & placed)
+    return rest.select("a", "b", "a_to", "b_to", near.alias("near")).distinct()
+
+
 def linked_components(
-    members: DataFrame, facts: DataFrame, sets: DataFrame, percent: int, alike: Column, near: Column, placed: Column | None = None
+    members: DataFrame, facts: DataFrame, sets: DataFrame, percent: int, alike: Column, near: Column, placed: Column | None = None, by_rarity: bool = False
 ) -> DataFrame:
     """(node, component) of all nodes with a confirmed link.
 
-    ``members`` has (group, node, lead), the lead being one node of the group;
+    ``members`` comes from ``with_leads``;
     ``facts`` has what is known of each node, and ``sets`` its ``values``.
     ``alike`` says whether two nodes can be similar enough and ``near`` how
     likely they are, from the facts as columns ``a_...`` and ``b_...``;
-    ``placed`` may add a condition on further columns of ``members``.
-
-    Each node is compared with the likeliest of its groups' leads first, then with a few random
-    nodes of each group if need be. At last, in groups that still hold several components, what lies outside the lead's component is
-    compared with the rest. So a group of mutual near copies takes a pass or two,
-    and no link between components is missed.
+    ``placed`` may add a condition that includes the group, ``a_group``. With
+    ``by_rarity``, groups are shared elements, and what is still apart in them
+    is grouped anew by the rarest elements instead of compared as it stands.
+
+    Each node is compared with the likeliest of its groups' leads first, then with
+    the best of those left apart. At last, in groups that still hold several
+    components, these are compared with each other. So a group of near copies
+    takes a pass or two, and no link between components is missed.
     """
-    more = [c for c in members.columns if c not in ("group", "node", "lead")]
-
-    def side(df: DataFrame, s: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(s if c == "node" else f"{s}_{c}") for c in df.columns])
-
-    known = {s: side(facts, s) for s in "ab"}
+    known = {s: _side(facts, s) for s in "ab"}
     stars = likeliest(members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")))
     links = stored(confirmed(stars.join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent), "links")
     labels = components(links)
@@ -75,20 +146,20 @@ def linked_components(
             df = df.join(own, c, "left").withColumn(f"{c}_to", F.coalesce(f"{c}_to", c))
         return df
 
-    # Whoever is not with its lead yet meets the first node of each of its groups in a few random orders.
-    for order in range(ROUNDS):
-        apart = labelled(members, "lead", "node").where("lead_to <> node_to").select("group", "node").distinct()
-        drawn = members.join(apart.select("group").distinct(), "group", "semi").groupBy("group").agg(F.min_by("node", F.xxhash64("node", F.lit(order))).alias("drawn"))
-        pairs = labelled(likeliest(apart.join(drawn, "group").select(F.col("drawn").alias("a"), F.col("node").alias("b"))), "a", "b").where("a_to <> b_to")
-        links = stored(links.unionByName(confirmed(pairs.select("a", "b").join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent)), "links")
-        labels = components(links)
+    # Whoever is not with its lead meets the best of its kind in each group.
+    apart = labelled(members, "lead", "node").where("lead_to <> node_to").select("group", "node", "score")
+    drawn = apart.groupBy("group").agg(F.max(F.struct("score", "node")).alias("best")).select("group", F.col("best.node").alias("drawn"))
+    pairs = labelled(likeliest(apart.join(drawn, "group").select(F.col("drawn").alias("a"), F.col("node").alias("b"))), "a", "b").where("a_to <> b_to")
+    links = stored(links.unionByName(confirmed(pairs.select("a", "b").join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent)), "links")
+    labels = components(links)
 
     apart = labelled(members, "lead", "node")
-    strays = apart.where("lead_to <> node_to").select("group", "node", F.col("node_to").alias("to"), *more)
-    mixed = apart.join(strays.select("group").distinct(), "group", "semi").select("group", "node", F.col("node_to").alias("to"), *more)
-    met = (F.col("a_group") == F.col("b_group")) & (F.col("a_to") != F.col("b_to")) & alike
-    rest = side(strays, "a").join(known["a"], "a").join(side(mixed, "b").join(known["b"], "b"), met if placed is None else met & placed)
-    rest = stored(rest.select("a", "b", "a_to", "b_to", near.alias("near")).distinct(), "pairs-apart")
+    if by_rarity:
+        mixed = apart.where("lead_to <> node_to").select("group").distinct()
+        rest = _pairs_by_rarity(apart.join(mixed, "group", "semi").select("node", F.col("node_to").alias("to")).distinct(), sets, percent)
+    else:
+        rest = _pairs_as_grouped(apart, facts.join(sets.select("node", F.expr(OUTLINE).alias("outline")), "node"), outlines_fit(percent) & alike, near, placed)
+    rest = stored(rest, "pairs-apart")
     if rest.isEmpty():
         return labels
     # The likeliest pair of two components first: where it links them, the others need no look.

@@ -3,7 +3,7 @@
 1. Every text becomes a set of hashed word shingles. Documents with equal sets
    are one node, so exact copies cost nothing later, however many there are.
 2. Nodes that agree on a band of minima are candidates. Each is first paired
-   with the least node of its band only, which is linear in the group's size.
+   with one leading node of its band only, which is linear in the group's size.
 3. What those links leave apart is compared across components, by the bits that
    two packed signatures share, and the likely pairs are confirmed too.
 
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kingside.llm.links import linked_components
+from kingside.llm.links import linked_components, with_leads
 from kingside.llm.tables import stored
 from kingside.llm.text import add_columns, spaced_words, texts_of
 
@@ -160,9 +160,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = stored(sketch(docs, width), "sketches")
     nodes = sketches.where("node is not null and doc_id is not null").groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "bits", "bands")).alias("first"))
     nodes = stored(nodes.select("node", "first.*"), "nodes")
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    groups = members.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last").drop("last")
-    members = stored(members.join(groups, "band").withColumnRenamed("band", "group"), "band-members")
+    members = with_leads(nodes.select("node", F.explode("bands").alias("group")))
     sets = stored(_full_sets(docs, nodes.select("doc_id", "node").join(members.select("node").distinct(), "node", "semi"), width), "shingle-sets")
 
     facts = nodes.select("node", F.col("n_shingles").alias("n"), "bits", "bands")
