@@ -89,6 +89,22 @@ def test_lines_equal_all_pairs(spark, variants):
     assert got == {at: (first, first != at) for at, first in classes(sets).items()}
 
 
+def test_lines_around_a_common_passage(spark):
+    """Lines that hold one passage, edited here and there, are linked only where they are similar as a whole."""
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(3000)}"
+    passage = [word() for _ in range(60)]
+    docs = []
+    for i in range(150):
+        words = list(passage)
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(60)] = word()
+        docs.append((i, " ".join([word() for _ in range(rng.choice((0, 2, 5, 9, 30)))] + words)))
+    expected = classes({i: runs(t.split(), 5) for i, t in docs})
+    got = {r.doc_id: r.class_doc_id for r in lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == expected and len(set(expected.values())) > 10
+
+
 def test_cleaned_lines(spark, odd_docs):
     docs = [(2, "One line that returns, often.\nfirst text here\n\nend", 9, "a"), (5, "own words stand here\none line THAT returns often", 9, "b"), (7, "one line that returns often", 9, "c"), (None, "one line that returns often", 9, "d")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, n_chars long, line string")
