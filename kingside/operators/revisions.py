@@ -1,9 +1,8 @@
 """Merging corrections and annulments into the games table (an upsert keyed by game id).
 
-Plan at scale: the games side is reduced to one row per id with a single
-aggregation (hash-partitioned by id); revisions, a few percent of the games,
-are reduced per game on their own; the merge is then a left join on id that
-reuses the games side's partitioning, so the wide games rows shuffle once.
+Games are reduced to one row per id once, when they are stored. Revisions, a
+few percent of the games, are reduced per game on their own and joined with the
+games that they name.
 """
 
 from __future__ import annotations
@@ -23,10 +22,9 @@ def latest_version(games: DataFrame, key: str = "id", order: Sequence[str] = ("l
     Rows tied on ``order`` are told apart by the remaining columns in table
     order, so the choice is repeatable rather than arbitrary.
     """
-    cols = [c for c in games.columns if c != key]
-    tiebreak = [c for c in cols if c not in order]
-    best = F.max_by(F.struct(*cols), F.struct(*order, *tiebreak))
-    return games.groupBy(key).agg(best.alias("_row")).select(key, "_row.*")
+    rest = [c for c in games.columns if c != key and c not in order]
+    best = games.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_row"))
+    return best.select(key, "_row.*").select(*games.columns)
 
 
 def revision_summary(
@@ -54,16 +52,12 @@ def revision_summary(
     return distinct.groupBy(F.col(key).alias("_key")).agg(*aggs)
 
 
-def apply_revisions(games: DataFrame, revisions: DataFrame, key: str = "id", fields: Sequence[str] = CORRECTABLE) -> DataFrame:
-    """Current games: latest version per id, corrections applied, annulled games removed.
+def revise(games: DataFrame, revisions: DataFrame, key: str = "id", fields: Sequence[str] = CORRECTABLE) -> DataFrame:
+    """Games (one row per id) with their corrections, the number of these as ``revisions``, and ``annulled``.
 
     Revisions of ids not in ``games`` are ignored; ids match exactly.
     """
-    base = latest_version(games, key)
-    summary = revision_summary(revisions, fields=fields)
-    merged = base.join(summary, base[key] == summary["_key"], "left")
-    merged = merged.where(~F.coalesce(F.col("_annulled"), F.lit(False)))
-    out = []
-    for c in games.columns:
-        out.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in fields else F.col(c))
-    return merged.select(*out, F.coalesce(F.col("revisions"), F.lit(0)).cast("int").alias("revisions"))
+    merged = games.join(revision_summary(revisions, fields=fields), F.col(key) == F.col("_key"), "left")
+    values = [F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in fields else F.col(c) for c in games.columns]
+    revised = F.coalesce(F.col("revisions"), F.lit(0)).cast("int")
+    return merged.select(*values, revised.alias("revisions"), F.coalesce("_annulled", F.lit(False)).alias("annulled"))

@@ -51,46 +51,45 @@ def write_version(df: DataFrame, table: str, version: int) -> str:
     return path
 
 
-def _paths(spark: SparkSession, table: str, versions: list[int]) -> list[str]:
+def last_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
+    """The newest committed version, or the newest one under ``below``."""
     c = commits(spark, table)
-    if c is None or not versions:
-        return []
-    return [r.path for r in c.where(F.col("version").isin(versions)).orderBy("version").collect()]
+    if c is None:
+        return None
+    return (c if below is None else c.where(F.col("version") < below)).agg(F.max("version")).first()[0]
 
 
-def read_versions(
-    spark: SparkSession,
-    table: str,
-    below: int | None = None,
-    only: list[int] | None = None,
-) -> DataFrame | None:
+def read_versions(spark: SparkSession, table: str, below: int | None = None, done_in: str | None = None) -> DataFrame | None:
     """Rows of the committed versions, with a ``version`` column.
 
     The table folder is scanned once (Spark lists the version folders in
     parallel) and semi-joined with the ledger on (version, attempt), so
-    uncommitted attempts are skipped without listing folders on the driver.
-    ``below`` keeps versions smaller than it; ``only`` keeps the listed ones.
+    uncommitted attempts are skipped without listing versions on the driver.
+    ``below`` keeps versions smaller than it; ``done_in`` names a table whose
+    ledger must have the version too.
     """
     c = commits(spark, table)
     if c is None:
         return None
     if below is not None:
         c = c.where(F.col("version") < below)
-    if only is not None:
-        c = c.where(F.col("version").isin(list(only)))
+    if done_in is not None:
+        done = commits(spark, done_in)
+        c = c.join(done.select("version"), "version", "semi") if done is not None else c.limit(0)
     chosen = c.select("version", F.regexp_extract("path", r"attempt=([^/]+)$", 1).alias("attempt"))
     rows = spark.read.parquet(table.rstrip("/")).withColumn("version", F.col("version").cast("long"))
     return rows.join(chosen, on=["version", "attempt"], how="left_semi").drop("attempt")
 
 
-def read_latest(spark: SparkSession, table: str, below: int | None = None, only: list[int] | None = None) -> DataFrame | None:
-    """Rows of the newest committed version (subject to ``below`` and ``only``)."""
-    versions = [v for v in committed_versions(spark, table) if (below is None or v < below) and (only is None or v in only)]
-    if not versions:
+def read_latest(spark: SparkSession, table: str, version: int | None = None) -> DataFrame | None:
+    """Rows of the newest committed version, or of the given one; None when there is none."""
+    version = last_version(spark, table) if version is None else version
+    if version is None:
         return None
-    return spark.read.parquet(_paths(spark, table, [versions[-1]])[0])
+    found = commits(spark, table).where(F.col("version") == version).first()
+    return None if found is None else spark.read.parquet(found["path"])
 
 
 def next_version(spark: SparkSession, table: str) -> int:
-    versions = committed_versions(spark, table)
-    return versions[-1] + 1 if versions else 0
+    last = last_version(spark, table)
+    return 0 if last is None else last + 1

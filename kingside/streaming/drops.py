@@ -52,23 +52,29 @@ def _event_millis(created_at: Column) -> Column:
 
 
 def hourly_counts(files: DataFrame, previous_max: float | None) -> tuple[DataFrame, DataFrame]:
-    """(counts by (window_start_ms, winner), largest event time) for drops processed one file at a time.
+    """(counts by (window_start_ms, winner), largest event time) for distinct drops processed one file at a time.
 
     Before each file the limit W is the largest event time of all earlier
     files (including ``previous_max`` from earlier batches) minus one day; a
-    record whose one-hour window ends at or before W is late and dropped.
+    record whose one-hour window ends at or before W is late and dropped. The
+    running maximum goes over whole days first, then over the files of each day.
     """
-    accepted, _ = drops.accepted_and_rejected(files)
+    accepted, _ = drops.split_parsed(drops.typed(drops.records(files)))
     events = accepted.select("file_id", "winner", _event_millis(F.col("created_at")).alias("t")).where(F.col("t").isNotNull())
     events = cut_lineage(events)
     per_file = files.select("file_id", "written_at").join(
         events.groupBy("file_id").agg(F.max("t").alias("file_max")), on="file_id", how="left"
     )
-    order = Window.orderBy("written_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.max("file_max").over(order)
-    if previous_max is not None:
-        before = F.greatest(before, F.lit(float(previous_max)))
-    limits = per_file.select("file_id", (before - F.lit(LATENESS_MS)).alias("limit"))
+    per_file = per_file.withColumn("day", F.date_trunc("DAY", "written_at"))
+    days = per_file.groupBy("day").agg(F.max("file_max").alias("day_max"))
+    earlier_days = F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    earlier_files = F.max("file_max").over(Window.partitionBy("day").orderBy("written_at", "file_id").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.greatest("in_day", "before_day", F.lit(previous_max).cast("double"))
+    limits = (
+        per_file.withColumn("in_day", earlier_files)
+        .join(days.select("day", earlier_days.alias("before_day")), "day")
+        .select("file_id", (before - F.lit(LATENESS_MS)).alias("limit"))
+    )
     start = F.floor(F.col("t") / HOUR_MS) * HOUR_MS
     on_time = events.join(limits, on="file_id").where(
         F.col("limit").isNull() | (start + HOUR_MS > F.col("limit"))
@@ -91,17 +97,17 @@ def hourly_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     paths = f"{out_dir}/paths"
     if versioned.is_committed(spark, paths, batch_id):
         return
-    done = [v for v in versioned.committed_versions(spark, paths) if v < batch_id]
+    last = versioned.last_version(spark, paths, below=batch_id)
     fresh = drops.first_deliveries(batch)
-    seen = versioned.read_versions(spark, paths, only=done)
-    if seen is not None:
+    if last is not None:
+        seen = versioned.read_versions(spark, paths, below=batch_id)
         fresh = fresh.join(seen.select("path"), on="path", how="left_anti")
     fresh = cut_lineage(fresh)
     previous_max, prior = None, None
-    if done:
-        row = versioned.read_latest(spark, f"{out_dir}/watermark", only=[done[-1]]).first()
+    if last is not None:
+        row = versioned.read_latest(spark, f"{out_dir}/watermark", last).first()
         previous_max = row["max_event_ms"] if row else None
-        prior = versioned.read_latest(spark, f"{out_dir}/counts", only=[done[-1]])
+        prior = versioned.read_latest(spark, f"{out_dir}/counts", last)
     counts, newest = hourly_counts(fresh, previous_max)
     if prior is not None:
         counts = prior.unionByName(counts).groupBy("window_start_ms", "winner").agg(F.sum("n").alias("n"))
@@ -119,6 +125,5 @@ def hourly_stream(drop_stream: DataFrame, out_dir: str, checkpoint_dir: str, tri
 
 def hourly_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest running counts: (window_start, winner, n)."""
-    done = versioned.committed_versions(spark, f"{out_dir}/paths")
-    latest = versioned.read_latest(spark, f"{out_dir}/counts", only=done)
+    latest = versioned.read_latest(spark, f"{out_dir}/counts", versioned.last_version(spark, f"{out_dir}/paths"))
     return latest.select(F.timestamp_millis(F.col("window_start_ms")).alias("window_start"), "winner", F.col("n").cast("bigint").alias("n"))
