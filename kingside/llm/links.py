@@ -137,8 +137,7 @@ def linked_components(
     """
     known = {s: _side(facts, s) for s in "ab"}
     stars = likeliest(members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")))
-    links = stored(confirmed(stars.join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent), "links")
-    labels = components(links)
+    labels = components(confirmed(stars.join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent))
 
     def labelled(df: DataFrame, *nodes: str) -> DataFrame:
         for c in nodes:
@@ -146,12 +145,19 @@ def linked_components(
             df = df.join(own, c, "left").withColumn(f"{c}_to", F.coalesce(f"{c}_to", c))
         return df
 
+    def extended(links: DataFrame) -> DataFrame:
+        """The labels after more links: only components that these connect are worked on."""
+        merged = components(labelled(links, "a", "b").select(F.col("a_to").alias("a"), F.col("b_to").alias("b")))
+        merged = merged.select(F.col("node").alias("from"), F.col("component").alias("to"))
+        # A node without a label so far stands for itself, so it is found among the merged ones only.
+        joined = labels.join(merged, F.col("component") == F.col("from"), "full")
+        return stored(joined.select(F.coalesce("node", "from").alias("node"), F.coalesce("to", "component").alias("component")), "components")
+
     # Whoever is not with its lead meets the best of its kind in each group.
     apart = labelled(members, "lead", "node").where("lead_to <> node_to").select("group", "node", "score")
     drawn = apart.groupBy("group").agg(F.max(F.struct("score", "node")).alias("best")).select("group", F.col("best.node").alias("drawn"))
     pairs = labelled(likeliest(apart.join(drawn, "group").select(F.col("drawn").alias("a"), F.col("node").alias("b"))), "a", "b").where("a_to <> b_to")
-    links = stored(links.unionByName(confirmed(pairs.select("a", "b").join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent)), "links")
-    labels = components(links)
+    labels = extended(confirmed(pairs.select("a", "b").join(known["a"], "a").join(known["b"], "b").where(alike), sets, percent))
 
     apart = labelled(members, "lead", "node")
     if by_rarity:
@@ -164,7 +170,6 @@ def linked_components(
         return labels
     # The likeliest pair of two components first: where it links them, the others need no look.
     best = rest.groupBy("a_to", "b_to").agg(F.max_by(F.struct("a", "b"), "near").alias("pair")).select("pair.*")
-    links = stored(links.unionByName(confirmed(best, sets, percent)), "links")
-    labels = components(links)
+    labels = extended(confirmed(best, sets, percent))
     last = stored(confirmed(labelled(rest.select("a", "b"), "a", "b").where("a_to <> b_to"), sets, percent), "links")
-    return labels if last.isEmpty() else components(links.unionByName(last))
+    return labels if last.isEmpty() else extended(last)
