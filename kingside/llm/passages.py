@@ -28,7 +28,7 @@ LEAST_WORDS = 50
 HASHES, AGREEING = 4, 2
 _FACTORS = np.random.default_rng(9).integers(0, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-WINDOWS = "array<struct<key:long,center:int,left:int,right:int>>"
+WINDOWS = "array<struct<key:long,function:int,center:int,left:int,right:int>>"
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,18 +73,18 @@ def _windows(docs: DataFrame) -> DataFrame:
         hashes = WordHashes()
 
         def apply(texts: pa.Array) -> list:
-            offsets, columns = [0], ([], [], [], [])
+            offsets, columns = [0], ([], [], [], [], [])
             for text in texts_of(texts):
                 tokens = _tokens(hashes.of(alphanumeric_words(text or b"")))
-                for factor in _FACTORS:
+                for function, factor in enumerate(_FACTORS):
                     values = tokens * factor
                     windows = compact_windows(values, LEAST_WORDS - WIDTH + 1)
-                    for column, x in zip(columns, (values[windows[0]], *windows)):
+                    for column, x in zip(columns, (values[windows[0]], np.full(len(windows[0]), function), *windows)):
                         column.append(x)
                 offsets.append(offsets[-1] + sum(map(len, columns[1][-HASHES:])))
             key, *rest = (np.concatenate(c) if c else np.empty(0) for c in columns)
             fields = [pa.array(key.astype(np.uint64).view(np.int64)), *(pa.array(c.astype(np.int32)) for c in rest)]
-            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "center", "left", "right"]))]
+            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "function", "center", "left", "right"]))]
 
         return apply
 
@@ -137,10 +137,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     first = met.where("doc_id = source").groupBy("key").agg(F.min(F.struct("center", "left", "right")).alias("s"))
     offset = F.col("center") - F.col("s.center")
     both = met.where("doc_id <> source").join(first, "key").select(
-        "doc_id", "source", offset.alias("offset"), F.greatest("left", F.col("s.left") + offset).alias("left"), F.least("right", F.col("s.right") + offset).alias("right")
+        "doc_id", "source", "function", offset.alias("offset"), F.greatest("left", F.col("s.left") + offset).alias("left"), F.least("right", F.col("s.right") + offset).alias("right")
     )
     long = both.where(F.col("right") - F.col("left") + 1 >= LEAST_WORDS - WIDTH + 1)
-    pairs = stored(long.groupBy("doc_id", "source").agg(F.collect_set(F.struct("offset", "left", "right")).alias("intervals")).where(F.size("intervals") >= AGREEING), "passage-pairs")
+    pairs = stored(long.groupBy("doc_id", "source").agg(F.collect_set(F.struct("function", "offset", "left", "right")).alias("intervals")).where(F.size("intervals") >= AGREEING), "passage-pairs")
     texts = docs.select("doc_id", "text").where("text is not null")
     sources = pairs.join(texts.select(F.col("doc_id").alias("source"), F.col("text").alias("source_text")), "source")
 

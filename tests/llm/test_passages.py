@@ -39,3 +39,11 @@ def test_planted_passages(spark, odd_docs):
     found = passages.repeated_passages(odd_docs).collect()
     assert all(r.doc_id is not None for r in found)
     assert passages.repeated_passages(odd_docs.limit(0)).count() == 0
+
+
+def test_copies_of_short_texts(spark):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(50 + i % 11)) for i in range(44)]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts)], "doc_id long, text string")
+    got = {tuple(r) for r in passages.repeated_passages(frame).collect()}
+    assert got == {(44 + i, 0, 50 + i % 11, i, 0) for i in range(44)}
