@@ -4,8 +4,9 @@ For each of several hash functions a Cartesian tree over a text's tokens (runs
 of five words) gives the compact windows: for each token that is the least of
 some long enough stretch, the widest interval in which it stays the least. All
 those stretches share a signature, so a text needs few windows, not one per
-stretch. Windows with the same least token meet in a join, intervals on which
-enough hash functions agree become candidates, and the words decide.
+stretch. Where several documents have windows with the same least token, the
+words around it are compared, and each place takes the earliest document that
+shares a passage there. The full texts then tell how far the passage reaches.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from kingside.llm.text import add_columns, alphanumeric_words, texts_of
 WIDTH = 5
 #: Words that a passage has at least.
 LEAST_WORDS = 50
-#: Hash functions, and how many of them must agree on a stretch.
-HASHES, AGREEING = 4, 2
+HASHES = 4
+#: Words on either side of a shared token that tell whether a passage lies there.
+REACH = LEAST_WORDS
+#: Places that are compared at a time.
+_BLOCK = 4096
 _FACTORS = np.random.default_rng(9).integers(0, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-WINDOWS = "array<struct<key:long,function:int,center:int,left:int,right:int>>"
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,52 +76,141 @@ def _windows(docs: DataFrame) -> DataFrame:
         hashes = WordHashes()
 
         def apply(texts: pa.Array) -> list:
-            offsets, columns = [0], ([], [], [], [], [])
+            offsets, keys, centers = [0], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for text in texts_of(texts):
                 tokens = _tokens(hashes.of(alphanumeric_words(text or b"")))
-                for function, factor in enumerate(_FACTORS):
+                for factor in _FACTORS:
                     values = tokens * factor
-                    windows = compact_windows(values, LEAST_WORDS - WIDTH + 1)
-                    for column, x in zip(columns, (values[windows[0]], np.full(len(windows[0]), function), *windows)):
-                        column.append(x)
-                offsets.append(offsets[-1] + sum(map(len, columns[1][-HASHES:])))
-            key, *rest = (np.concatenate(c) if c else np.empty(0) for c in columns)
-            fields = [pa.array(key.astype(np.uint64).view(np.int64)), *(pa.array(c.astype(np.int32)) for c in rest)]
-            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "function", "center", "left", "right"]))]
+                    centers.append(compact_windows(values, LEAST_WORDS - WIDTH + 1)[0])
+                    keys.append(values[centers[-1]])
+                offsets.append(offsets[-1] + sum(map(len, keys[-HASHES:])))
+            fields = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(centers).astype(np.int32))]
+            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "center"]))]
 
         return apply
 
-    return add_columns(docs.where("doc_id is not null"), "text", f"windows {WINDOWS}", start, ["doc_id"])
+    return add_columns(docs.where("doc_id is not null"), "text", "windows array<struct<key:long,center:int>>", start, ["doc_id"])
+
+
+def _with_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, doc_id, center, context) of each of a text's ``places``; the context has 16 bits of each word, 0 beyond the text."""
+    hashes, around = WordHashes(), np.arange(2 * REACH + WIDTH)
+    made: list[pa.RecordBatch] = []
+    for batch in batches:
+        places = batch.column("places")
+        for i, text in enumerate(texts_of(batch.column("text"))):
+            short = (hashes.of(alphanumeric_words(text)) >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+            short = np.pad(short, (REACH, REACH + WIDTH))
+            own = places[i].values
+            keys, centers = own.field("key"), own.field("center").to_numpy()
+            # Where an id stands for several texts, a place may lie beyond the end of this one.
+            inside = np.flatnonzero(centers + len(around) <= len(short))
+            for first in range(0, len(inside), _BLOCK):
+                part = inside[first : first + _BLOCK]
+                context = short[centers[part][:, None] + around]
+                ends = pa.array(np.arange(len(part) + 1, dtype=np.int32) * (2 * len(around)))
+                columns = [keys.take(pa.array(part)), pa.repeat(batch.column("doc_id")[i], len(part)), pa.array(centers[part])]
+                columns.append(pa.Array.from_buffers(pa.binary(), len(part), [None, ends.buffers()[1], pa.py_buffer(context.tobytes())]))
+                made.append(pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "center", "context"]))
+                if sum(b.num_rows for b in made) >= _BLOCK or len(made) >= 500:
+                    yield from pa.Table.from_batches(made).combine_chunks().to_batches()
+                    made = []
+    if made:
+        yield from pa.Table.from_batches(made).combine_chunks().to_batches()
+
+
+def passage_around(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each row of two arrays of contexts, whether a passage lies around the token in their middle."""
+    same = (x == y) & (x != 0)
+    likely = np.flatnonzero(np.count_nonzero(same, axis=1) * 5 >= LEAST_WORDS * 4)
+    same = same[likely]
+
+    def reached(side: np.ndarray) -> np.ndarray:
+        """Equal words from the first column on, up to a gap of WIDTH words or more."""
+        near = np.pad(side, ((0, 0), (0, WIDTH)))
+        going = near[:, : side.shape[1] + 1].copy()
+        for k in range(1, WIDTH):
+            going[:, : side.shape[1] + 1 - k] |= near[:, k : side.shape[1] + 1]
+        return going.argmin(axis=1)
+
+    left, right = reached(same[:, REACH - 1 :: -1]), reached(same[:, REACH + WIDTH :])
+    columns = np.arange(same.shape[1])
+    within = (columns >= REACH - left[:, None]) & (columns < REACH + WIDTH + right[:, None])
+    length = left + WIDTH + right
+    found = np.zeros(len(x), dtype=bool)
+    found[likely] = (length >= LEAST_WORDS) & (np.count_nonzero(same & within, axis=1) * 5 >= length * 4)
+    return found
+
+
+def earliest_matches(keys: np.ndarray, docs: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """For each place the first one with its key that shares a passage around it and is in an earlier document, or -1.
+
+    The places are sorted by key and document. All groups advance together: a
+    place that differs from one candidate goes on to the next, until one matches
+    or none is left.
+    """
+    found = np.full(len(keys), -1)
+    candidates = np.searchsorted(keys, keys)
+    left = np.arange(len(keys))
+    while len(left := left[docs[candidates[left]] != docs[left]]):
+        blocks = [left[k : k + _BLOCK] for k in range(0, len(left), _BLOCK)]
+        matched = np.concatenate([passage_around(contexts[b], contexts[candidates[b]]) for b in blocks])
+        found[left[matched]] = candidates[left[matched]]
+        left = left[~matched]
+        candidates[left] += 1
+    return found
+
 
+def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, center, source, source_center) from places sorted by key, document and center; whole groups at a time."""
 
-def matching_stretches(x: list[bytes], y: list[bytes], intervals: list[dict[str, int]]) -> list[tuple[int, int, int]]:
+    def match(table: pa.Table) -> pa.RecordBatch:
+        keys, docs, centers = (table.column(c).to_numpy() for c in ("key", "doc_id", "center"))
+        contexts = np.frombuffer(b"".join(table.column("context").to_pylist()), dtype=np.uint16).reshape(len(keys), -1)
+        found = earliest_matches(keys, docs, contexts)
+        at = np.flatnonzero(found >= 0)
+        columns = [docs[at], centers[at], docs[found[at]], centers[found[at]]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "center", "source", "source_center"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column("key").to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or held and held[-1].column("key")[-1].as_py() != keys[0]:
+            yield match(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield match(pa.Table.from_batches(held))
+
+
+def matching_stretches(x: np.ndarray, y: np.ndarray, places: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """(first, end, offset) of the passages that x[first:end] and y[first - offset:end - offset] have in common.
 
-    ``intervals`` are stretches of tokens on which one hash function agrees. A
-    passage lies where AGREEING of them overlap; it reaches as far as equal
-    words do, with gaps of fewer than WIDTH words, and four fifths of it are equal.
+    ``places`` are positions in x and y of tokens that passages lie around. A
+    passage reaches as far as equal words do, with gaps of fewer than WIDTH
+    words, and four fifths of it are equal.
     """
-    found = []
-    by_offset: dict[int, list[tuple[int, int]]] = {}
-    for i in intervals:
-        by_offset.setdefault(i["offset"], []).append((i["left"], i["right"]))
-    for offset, spans in by_offset.items():
-        changes = sorted([(a, 1) for a, _ in spans] + [(b + 1, -1) for _, b in spans])
-        depth, starts = 0, []
-        for at, change in changes:
-            depth += change
-            if change > 0 and depth == AGREEING:
-                starts.append(at)
-        low, high = max(0, offset), min(len(x), len(y) + offset)
-        if not starts or high <= low:
+    found: list[tuple[int, int, int]] = []
+    for center, source_center in sorted(places):
+        if any(first <= center < end for first, end, _ in found):
             continue
-        same = np.fromiter(map(bytes.__eq__, x[low:high], y[low - offset : high - offset]), dtype=bool, count=high - low)
-        equal = np.flatnonzero(same)
-        for run in np.split(equal, np.flatnonzero(np.diff(equal) > WIDTH) + 1):
-            if len(run) and run[-1] + 1 - run[0] >= LEAST_WORDS and 5 * len(run) >= 4 * (run[-1] + 1 - run[0]):
-                first, end = int(run[0]) + low, int(run[-1]) + 1 + low
-                if any(first - LEAST_WORDS <= s < end for s in starts):
-                    found.append((first, end, offset))
+        offset = center - source_center
+        low, high = max(0, offset), min(len(x), len(y) + offset)
+        equal = np.flatnonzero(x[low:high] == y[low - offset : high - offset]) + low
+        gaps = np.flatnonzero(np.diff(equal) > WIDTH) + 1
+        at = np.searchsorted(equal, center)
+        k = np.searchsorted(gaps, at, "right")
+        run = equal[gaps[k - 1] if k else 0 : gaps[k] if k < len(gaps) else None]
+        # Where too few words are equal, the part around the token is left after a cut at the widest gap.
+        while len(run) and run[-1] + 1 - run[0] >= LEAST_WORDS:
+            if 5 * len(run) >= 4 * (run[-1] + 1 - run[0]):
+                found.append((int(run[0]), int(run[-1]) + 1, offset))
+                break
+            cut = int(np.diff(run).argmax()) + 1
+            run = run[:cut] if center < run[cut] else run[cut:]
     return found
 
 
@@ -127,33 +219,36 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     A passage has LEAST_WORDS words or more, four fifths of them equal at equal
     distance. Each is reported against the earliest document (by doc_id) that
-    shares its signatures, so a passage in a thousand documents gives about a
-    thousand rows, and every document that holds it is named. NULL and short
-    texts have no passages; repeats within one doc_id don't count.
+    shares it, so a passage in a thousand documents gives about a thousand rows,
+    and every document that holds it is named. NULL and short texts have no
+    passages; repeats within one doc_id don't count.
     """
     windows = stored(_windows(docs), "compact-windows").select("doc_id", F.inline("windows"))
-    shared = windows.groupBy("key").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source <> last").drop("last")
-    met = stored(windows.join(shared, "key"), "shared-windows")
-    first = met.where("doc_id = source").groupBy("key").agg(F.min(F.struct("center", "left", "right")).alias("s"))
-    offset = F.col("center") - F.col("s.center")
-    both = met.where("doc_id <> source").join(first, "key").select(
-        "doc_id", "source", "function", offset.alias("offset"), F.greatest("left", F.col("s.left") + offset).alias("left"), F.least("right", F.col("s.right") + offset).alias("right")
-    )
-    long = both.where(F.col("right") - F.col("left") + 1 >= LEAST_WORDS - WIDTH + 1)
-    pairs = stored(long.groupBy("doc_id", "source").agg(F.collect_set(F.struct("function", "offset", "left", "right")).alias("intervals")).where(F.size("intervals") >= AGREEING), "passage-pairs")
+    shared = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").select("key")
+    places = windows.join(shared, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "center")).alias("places"))
     texts = docs.select("doc_id", "text").where("text is not null")
+    contexts = texts.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(_with_contexts, "key long, doc_id long, center int, context binary")
+    sorted_places = contexts.repartition("key").sortWithinPartitions("key", "doc_id", "center")
+    matched = sorted_places.mapInArrow(_matched, "doc_id long, center int, source long, source_center int")
+    pairs = stored(matched.groupBy("doc_id", "source").agg(F.collect_set(F.struct("center", "source_center")).alias("places")), "passage-pairs")
     sources = pairs.join(texts.select(F.col("doc_id").alias("source"), F.col("text").alias("source_text")), "source")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             rows = []
             texts = zip(texts_of(batch.column("text")), texts_of(batch.column("source_text")))
-            for i, (text, source) in enumerate(texts):
-                found = matching_stretches(alphanumeric_words(text), alphanumeric_words(source), batch.column("intervals")[i].as_py())
+            for i, both in enumerate(texts):
+                x, y = (hashes.of(alphanumeric_words(t)) for t in both)
+                found = matching_stretches(x, y, [tuple(p.values()) for p in batch.column("places")[i].as_py()])
                 rows += [(batch.column("doc_id")[i].as_py(), a, b, batch.column("source")[i].as_py(), a - o) for a, b, o in found]
             names = ["doc_id", "first_word", "end_word", "source_doc_id", "source_first_word"]
             types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names=names)
 
-    joined = sources.join(texts, "doc_id").select("doc_id", "source", "intervals", "text", "source_text")
-    return joined.mapInArrow(run, "doc_id long, first_word int, end_word int, source_doc_id long, source_first_word int").distinct()
+    joined = sources.join(texts, "doc_id").select("doc_id", "source", "places", "text", "source_text")
+    found = joined.mapInArrow(run, "doc_id long, first_word int, end_word int, source_doc_id long, source_first_word int")
+    # A token near a passage's edge may be least in later texts only, which then meet without the earliest one.
+    earlier = "exists(found, q -> q.source_doc_id < p.source_doc_id and q.first_word <= p.first_word and q.end_word >= p.end_word)"
+    of_text = found.groupBy("doc_id").agg(F.collect_set(F.struct(*found.columns[1:])).alias("found"))
+    return of_text.select("doc_id", F.expr(f"inline(filter(found, p -> not {earlier}))"))

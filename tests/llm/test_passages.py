@@ -47,3 +47,15 @@ def test_copies_of_short_texts(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts)], "doc_id long, text string")
     got = {tuple(r) for r in passages.repeated_passages(frame).collect()}
     assert got == {(44 + i, 0, 50 + i % 11, i, 0) for i in range(44)}
+
+
+def test_passages_that_an_earlier_text_quotes_in_part(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    docs = {}
+    for i in range(40):
+        passage = words(60)
+        docs[i] = words(50) + passage[10:50] + words(50)
+        docs[100 + i], docs[200 + i] = words(50) + passage + words(50), words(40) + passage + words(60)
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    assert {(r.doc_id, r.source_doc_id) for r in passages.repeated_passages(frame).collect()} == {(200 + i, 100 + i) for i in range(40)}
