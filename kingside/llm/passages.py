@@ -28,6 +28,8 @@ LEAST_WORDS = 50
 HASHES = 4
 #: Words on either side of a shared token that tell whether a passage lies there.
 REACH = LEAST_WORDS
+#: Words that may be inserted or deleted on either side of a shared token, all in all, until the next one takes over.
+DRIFT = WIDTH - 1
 #: Places that are compared at a time.
 _BLOCK = 4096
 _FACTORS = np.random.default_rng(9).integers(0, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -119,9 +121,36 @@ def _with_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from pa.Table.from_batches(made).combine_chunks().to_batches()
 
 
+def _equal_words(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which words of x equal those of y at the same place, or in runs of WIDTH words at most DRIFT places away.
+
+    Works on the last axis of arrays of one shape. 0 stands for no word.
+    """
+    same = (x == y) & (x != 0)
+    n = x.shape[-1]
+    for shift in range(1, min(DRIFT, n - WIDTH) + 1):
+        for a, b, at in ((x[..., shift:], y[..., :-shift], shift), (x[..., :-shift], y[..., shift:], 0)):
+            equal = (a == b) & (a != 0)
+            runs = equal[..., : n - shift - WIDTH + 1].copy()
+            for k in range(1, WIDTH):
+                runs &= equal[..., k : k + runs.shape[-1]]
+            for k in range(WIDTH):
+                same[..., at + k : at + k + runs.shape[-1]] |= runs
+    return same
+
+
 def passage_around(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """For each row of two arrays of contexts, whether a passage lies around the token in their middle."""
-    same = (x == y) & (x != 0)
+    found = _reaches_far((x == y) & (x != 0))
+    # Words may have been inserted or deleted between the others.
+    rest = np.flatnonzero(~found)
+    found[rest] = _reaches_far(_equal_words(x[rest], y[rest]))
+    return found
+
+
+def _reaches_far(same: np.ndarray) -> np.ndarray:
+    """Whether the equal words around the middle of each row make a passage."""
+    found = np.zeros(len(same), dtype=bool)
     likely = np.flatnonzero(np.count_nonzero(same, axis=1) * 5 >= LEAST_WORDS * 4)
     same = same[likely]
 
@@ -137,7 +166,6 @@ def passage_around(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     columns = np.arange(same.shape[1])
     within = (columns >= REACH - left[:, None]) & (columns < REACH + WIDTH + right[:, None])
     length = left + WIDTH + right
-    found = np.zeros(len(x), dtype=bool)
     found[likely] = (length >= LEAST_WORDS) & (np.count_nonzero(same & within, axis=1) * 5 >= length * 4)
     return found
 
@@ -186,20 +214,30 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield match(pa.Table.from_batches(held))
 
 
+def _shift(x: np.ndarray, y: np.ndarray, i: int, j: int) -> int:
+    """How far from y[j] the words stand that x has from i on."""
+    near = [s for s in sorted(range(-DRIFT, DRIFT + 1), key=abs) if 0 <= j + s <= len(y) - WIDTH]
+    return max(near, key=lambda s: np.count_nonzero(x[i : i + WIDTH] == y[j + s : j + s + WIDTH]), default=0)
+
+
 def matching_stretches(x: np.ndarray, y: np.ndarray, places: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """(first, end, offset) of the passages that x[first:end] and y[first - offset:end - offset] have in common.
+    """(first, end, offset) of the passages x[first:end] that y has too, from y[first - offset] on.
 
     ``places`` are positions in x and y of tokens that passages lie around. A
     passage reaches as far as equal words do, with gaps of fewer than WIDTH
-    words, and four fifths of it are equal.
+    words, and four fifths of it are equal. Up to DRIFT words may be inserted or
+    deleted on the way from a place; beyond, the passage goes on from the next
+    place, and what overlaps is joined.
     """
+    x, y = np.pad(x, DRIFT + WIDTH), np.pad(y, DRIFT + WIDTH)
     found: list[tuple[int, int, int]] = []
-    for center, source_center in sorted(places):
+    last = 0
+    for center, source_center in sorted((a + DRIFT + WIDTH, b + DRIFT + WIDTH) for a, b in places):
         if any(first <= center < end for first, end, _ in found):
             continue
         offset = center - source_center
         low, high = max(0, offset), min(len(x), len(y) + offset)
-        equal = np.flatnonzero(x[low:high] == y[low - offset : high - offset]) + low
+        equal = np.flatnonzero(_equal_words(x[low:high], y[low - offset : high - offset])) + low
         gaps = np.flatnonzero(np.diff(equal) > WIDTH) + 1
         at = np.searchsorted(equal, center)
         k = np.searchsorted(gaps, at, "right")
@@ -207,11 +245,16 @@ def matching_stretches(x: np.ndarray, y: np.ndarray, places: list[tuple[int, int
         # Where too few words are equal, the part around the token is left after a cut at the widest gap.
         while len(run) and run[-1] + 1 - run[0] >= LEAST_WORDS:
             if 5 * len(run) >= 4 * (run[-1] + 1 - run[0]):
-                found.append((int(run[0]), int(run[-1]) + 1, offset))
+                first, end = int(run[0]), int(run[-1]) + 1
+                if found and first < found[-1][1] and abs(offset - last) <= 2 * DRIFT:
+                    found[-1] = (found[-1][0], max(end, found[-1][1]), found[-1][2])
+                else:
+                    found.append((first, end, offset - _shift(x, y, first, first - offset)))
+                last = offset
                 break
             cut = int(np.diff(run).argmax()) + 1
             run = run[:cut] if center < run[cut] else run[cut:]
-    return found
+    return [(first - DRIFT - WIDTH, end - DRIFT - WIDTH, offset) for first, end, offset in found]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

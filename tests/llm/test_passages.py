@@ -59,3 +59,16 @@ def test_passages_that_an_earlier_text_quotes_in_part(spark):
         docs[100 + i], docs[200 + i] = words(50) + passage + words(50), words(40) + passage + words(60)
     frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
     assert {(r.doc_id, r.source_doc_id) for r in passages.repeated_passages(frame).collect()} == {(200 + i, 100 + i) for i in range(40)}
+
+
+def test_passages_with_a_word_more_or_less(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    docs, expected = {}, set()
+    for i in range(40):
+        passage = words(80)
+        changed = [*passage[:40], "new", *passage[40:]] if i % 2 else passage[:40] + passage[41:]
+        docs[i], docs[100 + i] = ["a", *passage, "b"], ["c", "d", *changed, "e"]
+        expected.add((100 + i, 2, 2 + len(changed), i, 1))
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    assert {tuple(r) for r in passages.repeated_passages(frame).collect()} == expected
