@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kingside.llm import bpe, decontaminate, fingerprints, licenses, lines, minhash, passages, quality, toxicity, warc
+from kingside.llm import alignment, bpe, decontaminate, embeddings, fingerprints, licenses, lines, minhash, passages, quality, toxicity, warc
 from kingside.session import new_output_dir
 from kingside.sources.tables import read_table
 
@@ -105,3 +107,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words and more that a document shares with an earlier one."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's group of near copies among the vectors of its label."""
+    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers meet in each document, and how usual these meetings are in the corpus."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.link_statistics(read_table(spark, folder, "documents"), *paths)

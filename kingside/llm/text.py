@@ -45,12 +45,12 @@ def _offsets(column: pa.Array) -> np.ndarray:
     return np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset : column.offset + len(column) + 1]
 
 
-def parts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds at most PART_BYTES of ``column`` or a single row."""
+def parts(batch: pa.RecordBatch, column: str, most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds at most ``most`` bytes of ``column`` or a single row."""
     sizes = np.diff(_offsets(batch.column(column)))
     first, held = 0, 0
     for i, size in enumerate(sizes):
-        if i > first and held + size > PART_BYTES:
+        if i > first and held + size > most:
             yield batch.slice(first, i - first)
             first, held = i, 0
         held += size
