@@ -40,7 +40,7 @@ STRETCH_CHARS, MERGED_BYTES = 4000, 1 << 20
 BLOCK_BYTES = 16 << 20
 #: Groups with more links than this are summed up by distinct tokens instead of written out.
 _WRITTEN_OUT = 4096
-_BETWEEN_WORDS = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=[A-Za-z0-9])")
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -126,18 +126,19 @@ def lockstep_groups(a_ends: np.ndarray, b_ends: np.ndarray, a_counts: np.ndarray
     a, b = last - a_counts, np.cumsum(b_counts) - b_counts
     going = a < last
     a, b, last = a[going], b[going], last[going]
-    a_first, b_first, cuts = a.copy(), b.copy(), [np.empty((0, 4), dtype=np.int64)]
+    a_cuts, b_cuts = [np.zeros(1, dtype=np.int64)], [np.zeros(1, dtype=np.int64)]
     while len(a):
         a_end, b_end = a_ends[a], b_ends[b]
-        together = a_end == b_end
         a, b = a + (a_end <= b_end), b + (b_end <= a_end)
-        cuts.append(np.stack([a_first, a, b_first, b], axis=1)[together])
-        a_first, b_first = np.where(together, a, a_first), np.where(together, b, b_first)
+        together = a_end == b_end
+        a_cuts.append(a[together])
+        b_cuts.append(b[together])
         going = a < last
-        if not going.all():
-            a, b, last, a_first, b_first = (x[going] for x in (a, b, last, a_first, b_first))
-    groups = np.concatenate(cuts)
-    return groups[np.argsort(groups[:, 0])]
+        if np.count_nonzero(going) < len(a):
+            a, b, last = a[going], b[going], last[going]
+    # Every group begins where the one before ends.
+    a, b = np.sort(np.concatenate(a_cuts)), np.sort(np.concatenate(b_cuts))
+    return np.stack([a[:-1], a[1:], b[:-1], b[1:]], axis=1)
 
 
 def links_of(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

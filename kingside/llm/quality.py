@@ -10,7 +10,8 @@ feature whatever the vectors' width.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,9 @@ TRAINING_ROWS = 6000
 BUCKET_BITS = 18
 #: Character n-grams, counted in UTF-8 bytes; at most 4, as they are packed into 32 bits.
 NGRAMS = (3, 4)
+#: Bytes of text hashed at a time; the work takes about 40 times as much memory.
+BLOCK_BYTES = 1 << 19
+_WHITE_SPACE = re.compile(rb"[\x00-\x20]")
 #: Weights of the places in a word, for its hash.
 _PLACES = np.power(np.uint64(0x9E3779B97F4A7C15), np.arange(1, 65, dtype=np.uint64))
 
@@ -67,6 +71,37 @@ def hashed_features(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     return kinds
 
 
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """The text cut at white space, so that each piece is of about BLOCK_BYTES; a word longer than that is cut too."""
+    start = 0
+    while len(text) - start > BLOCK_BYTES:
+        cut = _WHITE_SPACE.search(text, start + BLOCK_BYTES // 2, start + BLOCK_BYTES)
+        end = cut.start() if cut else start + BLOCK_BYTES
+        yield text[start:end]
+        start = end + bool(cut)
+    yield text[start:]
+
+
+def features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What ``hashed_features`` gives for all texts, in parts that need little memory whatever the texts' length."""
+    pieces, numbers, size = [], [], 0
+    for i, text in enumerate(texts):
+        for piece in _pieces(text):
+            if pieces and size + len(piece) > BLOCK_BYTES:
+                yield from _numbered(pieces, numbers)
+                pieces, numbers, size = [], [], 0
+            pieces.append(piece)
+            numbers.append(i)
+            size += len(piece) + 1
+    if pieces:
+        yield from _numbered(pieces, numbers)
+
+
+def _numbered(pieces: list[bytes], numbers: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    own = np.array(numbers)
+    return ((buckets, own[piece]) for buckets, piece in hashed_features(pieces))
+
+
 @dataclass
 class QualityModel:
     """Each feature's share in the log-odds of good text, and the bias."""
@@ -76,7 +111,7 @@ class QualityModel:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
-        for buckets, document in hashed_features(texts):
+        for buckets, document in features(texts):
             total += np.bincount(document, self.weights[buckets], len(texts))
             count += np.bincount(document, minlength=len(texts))
         return 1 / (1 + np.exp(-(total / np.maximum(count, 1) + self.bias)))
@@ -94,8 +129,7 @@ def train(texts: list[bytes], labels: np.ndarray, width: int = 8, epochs: int =
         return QualityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), prior)
     bags = []
     for text in texts:
-        kinds = hashed_features([text])
-        buckets, counts = np.unique(np.concatenate([b for b, _ in kinds]) if kinds else np.empty(0, np.int32), return_counts=True)
+        buckets, counts = np.unique(np.concatenate([np.empty(0, np.int32), *(b for b, _ in features([text]))]), return_counts=True)
         bags.append((buckets, (counts / max(1, counts.sum())).astype(np.float32)))
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / width, 1 / width, (1 << BUCKET_BITS, width)).astype(np.float32)
