@@ -46,3 +46,27 @@ def test_odd_texts_and_missing_labels(corpus, odd_docs, operator, label):
         assert len(rows) == odd_docs.count() and all(0 <= r.score <= 1 for r in rows)
         assert len({r.score for r in rows if r.doc_id in (4, 5)}) == 1
     assert operator.score(odd_docs.limit(0), model).count() == 0
+
+
+def test_long_texts_score_in_parts():
+    """A text of 20 MB gets the score that it gets when hashed at once, in little memory."""
+    import tracemalloc
+
+    import numpy as np
+
+    model = quality.QualityModel(np.random.default_rng(1).standard_normal(1 << quality.BUCKET_BITS).astype(np.float32), 0.1)
+    short = [b"", b" \n ", "some  wörds\there and there ".encode() * 1000, b"x"]
+    total, count = np.zeros(len(short)), np.zeros(len(short))
+    for buckets, document in quality.hashed_features(short):
+        total += np.bincount(document, model.weights[buckets], len(short))
+        count += np.bincount(document, minlength=len(short))
+    whole = 1 / (1 + np.exp(-(total / np.maximum(count, 1) + model.bias)))
+    for size in (1 << 19, 1000):
+        quality.BLOCK_BYTES, before = size, quality.BLOCK_BYTES
+        assert np.allclose(model.scores(short), whole)
+        quality.BLOCK_BYTES = before
+    text = b"twenty megabytes of words " * 800_000
+    tracemalloc.start()
+    assert 0 < model.scores([text])[0] < 1
+    assert tracemalloc.get_traced_memory()[1] < 50e6
+    tracemalloc.stop()
