@@ -18,7 +18,9 @@ from kingside.operators.profiling import null_counts
 from kingside.sources import versioned
 
 
-def _complete_table(aggregated: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+def complete_table(aggregated: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Write the whole result of a running aggregation as a new version after each batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if not versioned.is_committed(batch.sparkSession, table_dir, batch_id):
             versioned.write_version(batch, table_dir, batch_id)
@@ -33,12 +35,12 @@ def _complete_table(aggregated: DataFrame, table_dir: str, checkpoint_dir: str,
 
 def running_target_counts(games: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Prepared games per composite outcome, updated as raw games arrive."""
-    return _complete_table(category_counts(prepare_games(games), "Target"), table_dir, checkpoint_dir, trigger)
+    return complete_table(category_counts(prepare_games(games), "Target"), table_dir, checkpoint_dir, trigger)
 
 
 def running_null_counts(games: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-column NULL counts of the raw games, updated as they arrive."""
-    return _complete_table(null_counts(games), table_dir, checkpoint_dir, trigger)
+    return complete_table(null_counts(games), table_dir, checkpoint_dir, trigger)
 
 
 def current(spark, table_dir: str) -> DataFrame:
