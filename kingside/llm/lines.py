@@ -6,30 +6,38 @@ tokens must share one among the first fifth of either (prefix filter). Only
 lines that do are compared. Each first meets one line of its groups; those left apart
 are ordered once more by the true counts of their tokens, and compared if their
 lengths and the places of the shared token still allow that much overlap.
+
+Most of these first tokens stand in one line only. They are told apart before
+any row is made of them: tasks deal them over buckets of bounded size, as arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kingside.llm.links import linked_components, with_leads
-from kingside.llm.minhash import WordHashes
 from kingside.llm.tables import stored
-from kingside.llm.text import ALPHANUMERIC, add_columns, parts, texts_of
+from kingside.llm.text import ALPHANUMERIC, hashed_words, parts, texts_of
 
 WIDTH = 5
 #: Words are counted in a table of fixed size, whatever the vocabulary; words that share a place only blur the order.
 COUNT_BITS = 17
-#: Lines of fewer words (headings, separators) recur by chance and are left alone.
-LEAST_WORDS = 3
-#: A token's number: its rarity first, so that sorting puts rare tokens in front, then bits of its hash.
-RARITY_BITS, HASH_BITS = 12, 30
-TOKEN_BITS = RARITY_BITS + HASH_BITS
+#: Lines with fewer letters and digits (in UTF-8 bytes) recur by chance, such as headings and separators, and are left alone.
+LEAST_LETTERS = 10
+#: How a block's tokens are sorted: by line, then rarity, then the top of their hash.
+LINE_BITS, RARITY_BITS = 22, 12
+HASH_BITS = 64 - LINE_BITS - RARITY_BITS
+#: Bytes of text worked on at a time, cut between lines.
+BLOCK_BYTES = 1 << 20
+#: Words of text whose first tokens share a bucket, about.
+BUCKET_WORDS = 1 << 23
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Like alphanumeric_words, but line breaks stay.
 _KEEP_LINES = bytes(10 if c == 10 else x for c, x in enumerate(ALPHANUMERIC))
@@ -39,29 +47,54 @@ def _places(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """Logarithms of the word counts of all texts, by the top bits of a word's hash.
+def _blocks(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(document of each line, its number there, bytes of all lines) for blocks of about BLOCK_BYTES, or of one longer line."""
+    held: list[tuple[int, int, int, bytes]] = []
+
+    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        document, first, count = (np.array([h[k] for h in held]) for k in range(3))
+        number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+        return np.repeat(document, count), number, np.frombuffer(b"\n".join(h[3] for h in held), dtype=np.uint8)
+
+    size = 0
+    for i, text in enumerate(texts):
+        text, start, line = (text or b"").translate(_KEEP_LINES), 0, 0
+        while start <= len(text):
+            end = text.find(b"\n", start + BLOCK_BYTES)
+            piece = text[start : end if end >= 0 else len(text)]
+            if held and size + len(piece) > BLOCK_BYTES:
+                yield block()
+                held, size = [], 0
+            held.append((i, line, piece.count(b"\n") + 1, piece))
+            size += len(piece) + 1
+            start, line = start + len(piece) + 1, line + held[-1][2]
+    if held:
+        yield block()
+
+
+def word_rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Logarithms of the word counts of all texts, by the top bits of a word's hash, and the number of all words.
 
     Each task adds up its counts before anything is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             for part in parts(batch, "text"):
-                words = b" ".join(t for t in texts_of(part.column("text")) if t).translate(ALPHANUMERIC).split()
-                counts += np.bincount(_places(hashes.of(words)), minlength=1 << COUNT_BITS)
+                for *_, text in _blocks(texts_of(part.column("text"))):
+                    counts += np.bincount(_places(hashed_words(text)[0]), minlength=1 << COUNT_BITS)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["place", "n"])
 
     counted = docs.select("text").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(1 << COUNT_BITS, dtype=np.float32)
     table[counted["place"]] = np.log2(counted["n"].astype(float) + 1)
-    return table
+    return table, int(counted["n"].sum())
 
 
-def _tokens(hashes: np.ndarray, rarity: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token numbers, and the line of each, for lines of ``counts`` words with these hashes and rarities.
+def _tokens(hashes: np.ndarray, rarity: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, rarity, line) of the tokens of lines with ``counts`` words of these hashes and rarities.
 
     A line of fewer than WIDTH words is one token.
     """
@@ -79,42 +112,31 @@ def _tokens(hashes: np.ndarray, rarity: np.ndarray, counts: np.ndarray) -> tuple
             run = (run ^ hashes[first + k]) * _MIX
             run ^= run >> np.uint64(32)
             rare += rarity[first + k]
-        rank = np.minimum(rare * 16, (1 << RARITY_BITS) - 1).astype(np.uint64)
-        made.append(((rank << np.uint64(HASH_BITS)) | (run >> np.uint64(64 - HASH_BITS)), line[first]))
-    return np.concatenate([t for t, _ in made]), np.concatenate([at for _, at in made])
-
-
-def _token_sets(texts: list[bytes | None], hashes: WordHashes, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For blocks of lines: document, line number, set hash, set size, where the set starts, and all sets' tokens in order."""
-    document, number, words, counts = [], [], [], []
-    block = 1 << (64 - TOKEN_BITS)
-
-    def sets() -> tuple[np.ndarray, ...]:
-        hashed = hashes.of(words)
-        tokens, line = _tokens(hashed, rarity[_places(hashed)], np.array(counts))
-        # The line's number above the token's: one sort orders every line's tokens by rarity.
-        keys = np.sort((line.astype(np.uint64) << np.uint64(TOKEN_BITS)) | tokens)
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        tokens = keys & np.uint64((1 << TOKEN_BITS) - 1)
-        starts = np.flatnonzero(np.append(True, np.diff(keys >> np.uint64(TOKEN_BITS)) > 0))
+        made.append((run, np.minimum(rare * 16, (1 << RARITY_BITS) - 1).astype(np.uint64), line[first]))
+    return tuple(np.concatenate(c) for c in zip(*made))
+
+
+def _token_sets(texts: list[bytes | None], rarity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For blocks of lines: document, line number, set hash, set size, where the set starts, and all sets' tokens, rarest first."""
+    for document, number, text in _blocks(texts):
+        hashes, first, lengths = hashed_words(text)
+        line = np.searchsorted(np.flatnonzero(text == 10), first)
+        compared = np.bincount(line, lengths, len(number)) >= LEAST_LETTERS
+        if not compared.any():
+            continue
+        hashes, line = hashes[compared[line]], line[compared[line]]
+        tokens, rank, line = _tokens(hashes, rarity[_places(hashes)], np.bincount(line, minlength=len(number))[compared])
+        line = line.astype(np.uint64)
+        # One number sorts every line's tokens by rarity; equal tokens come together.
+        order = np.argsort((line << np.uint64(64 - LINE_BITS)) | (rank << np.uint64(HASH_BITS)) | (tokens >> np.uint64(64 - HASH_BITS)))
+        tokens, line = tokens[order], line[order]
+        new = np.append(True, (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1]))
+        tokens, line = tokens[new], line[new]
+        starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
         mixed = tokens * _MIX
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
         node = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), starts)
-        return np.array(document), np.array(number), node.view(np.int64), np.diff([*starts, len(tokens)]), starts, tokens.view(np.int64)
-
-    for i, text in enumerate(texts):
-        for k, line in enumerate((text or b"").translate(_KEEP_LINES).split(b"\n")):
-            found = line.split()
-            if len(found) >= LEAST_WORDS:
-                document.append(i)
-                number.append(k)
-                counts.append(len(found))
-                words += found
-                if len(counts) == block:
-                    yield sets()
-                    document, number, words, counts = [], [], [], []
-    if counts:
-        yield sets()
+        yield document[compared], number[compared], node.view(np.int64), np.diff([*starts, len(tokens)]), starts, tokens.view(np.int64)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -123,54 +145,80 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values))
-
+def _line_rows(docs: DataFrame, rarity: np.ndarray, percent: int, buckets: int) -> DataFrame:
+    """A row (doc_id, line, node, n) for each line, and rows (bucket, tokens, nodes) with the tokens that a similar line must share one of."""
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("line int, node long, n int, bucket int, tokens binary, nodes binary")])
+    arrow = to_arrow_schema(schema)
 
-def _line_sets(docs: DataFrame, rarity: np.ndarray, percent: int, wanted: DataFrame | None = None) -> DataFrame:
-    """(doc_id, line, node, n, tokens) of each line, with the tokens that a similar line must share one of.
+    def batch_of(rows: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in arrow], schema=arrow)
 
-    Given ``wanted`` (doc_id, nodes), (node, values) of just those lines, with all their tokens.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, "text"):
+                held = []
+                for document, number, node, n, starts, tokens in _token_sets(texts_of(part.column("text")), shared.value):
+                    yield batch_of(len(node), doc_id=part.column("doc_id").take(pa.array(document)), line=pa.array(number), node=pa.array(node), n=pa.array(n))
+                    first = n - (percent * n + 99) // 100 + 1
+                    held.append((tokens[_ranges(starts, first)], np.repeat(node, first)))
+                if held:
+                    tokens, nodes = (np.concatenate(c) for c in zip(*held))
+                    bucket = ((tokens.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                    order = np.argsort(bucket, kind="stable")
+                    cuts = np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
+                    blobs = ([x.tobytes() for x in np.split(c[order], cuts)] for c in (tokens, nodes))
+                    yield batch_of(buckets, bucket=pa.array(np.arange(buckets)), **{c: pa.array(b, pa.binary()) for c, b in zip(("tokens", "nodes"), blobs)})
+
+    return docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(run, schema)
+
+
+def _shared_tokens(bucket: pa.Table) -> pa.Table:
+    """(group, node) of the tokens that several different lines hold."""
+    tokens, nodes = (np.frombuffer(b"".join(bucket[c].to_pylist()), dtype=np.int64) for c in ("tokens", "nodes"))
+    order = np.lexsort((nodes, tokens))
+    tokens, nodes = tokens[order], nodes[order]
+    new = np.append(True, (tokens[1:] != tokens[:-1]) | (nodes[1:] != nodes[:-1]))[: len(tokens)]
+    tokens, nodes = tokens[new], nodes[new]
+    same = np.append(tokens[1:] == tokens[:-1], False)[: len(tokens)]
+    several = same | np.append(False, same)[: len(tokens)]
+    return pa.table({"group": tokens[several], "node": nodes[several]})
+
+
+def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame) -> DataFrame:
+    """(node, values) with all tokens of the lines in ``wanted`` (doc_id, nodes)."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
-    rows = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    whole = wanted is not None
-    if whole:
-        rows = rows.join(wanted.hint("shuffle_hash"), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for part in parts(batch, "text"):
-                for document, number, node, n, starts, tokens in _token_sets(texts_of(part.column("text")), hashes, shared.value):
-                    if not whole:
-                        first = n - (percent * n + 99) // 100 + 1
-                        lists = _lists(tokens[_ranges(starts, first)], first)
-                        columns = [part.column("doc_id").take(pa.array(document)), pa.array(number.astype(np.int32)), pa.array(node), pa.array(n.astype(np.int32)), lists]
-                        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "node", "n", "tokens"])
-                    else:
-                        asked = part.column("nodes")
-                        keep = np.flatnonzero(np.isin(node, asked.flatten().to_numpy()))
-                        yield pa.RecordBatch.from_arrays([pa.array(node[keep]), _lists(tokens[_ranges(starts[keep], n[keep])], n[keep])], names=["node", "values"])
+                asked = part.column("nodes").flatten().to_numpy()
+                for _, _, node, n, starts, tokens in _token_sets(texts_of(part.column("text")), shared.value):
+                    keep = np.flatnonzero(np.isin(node, asked))
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n[keep])).astype(np.int32)), pa.array(tokens[_ranges(starts[keep], n[keep])]))
+                    yield pa.RecordBatch.from_arrays([pa.array(node[keep]), lists], names=["node", "values"])
 
-    return rows.mapInArrow(run, "doc_id long, line int, node long, n int, tokens array<long>" if not whole else "node long, values array<long>")
+    rows = docs.select("doc_id", "text").where("text is not null").join(wanted.hint("shuffle_hash"), "doc_id")
+    return rows.mapInArrow(run, "node long, values array<long>").dropDuplicates(["node"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(doc_id, line, class_doc_id, class_line, repeats) for every line of LEAST_WORDS words or more.
+    """(doc_id, line, class_doc_id, class_line, repeats) for every line of LEAST_LETTERS letters and digits or more.
 
     Lines are linked when they share at least ``percent`` of their distinct
     tokens' union. A class holds what links connect; it is named after its first
     line (by doc_id, then line number from 0), and all later ones repeat it.
     Rows with one doc_id count as one document; NULL ids and texts have no lines.
     """
-    rarity = word_rarity(docs)
-    lines = stored(_line_sets(docs, rarity, percent), "lines")
-    distinct = lines.dropDuplicates(["node"])
-    members = with_leads(distinct.select("node", F.explode("tokens").alias("group")))
-    nodes = distinct.select("node", "n").join(members.select("node").distinct(), "node", "semi")
-    where = lines.select("node", "doc_id").join(nodes.select("node"), "node", "semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(_line_sets(docs, rarity, percent, where.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))).dropDuplicates(["node"]), "line-tokens")
+    rarity, words = word_rarity(docs)
+    rows = stored(_line_rows(docs, rarity, percent, words // BUCKET_WORDS + 1), "lines")
+    lines = rows.where("bucket is null").select("doc_id", "line", "node", "n")
+    shared = rows.where("bucket is not null").select("bucket", "tokens", "nodes").groupBy("bucket").applyInArrow(_shared_tokens, "group long, node long")
+    members = with_leads(stored(shared, "shared-tokens"))
+    found = lines.join(members.select("node").distinct(), "node", "semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    found = stored(found, "likely-lines")
+    nodes = found.select("node", "n")
+    sets = stored(_full_sets(docs, rarity, found.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))), "line-tokens")
 
     a, b = F.col("a_n"), F.col("b_n")
     fits = F.greatest(a, b) * percent <= 100 * F.least(a, b)

@@ -34,6 +34,27 @@ def spaced_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+#: Weights of the bytes in a word, by their place; they come again after 64 bytes.
+_PLACES = np.power(np.uint64(0x9E3779B97F4A7C15), np.arange(1, 65, dtype=np.uint64))
+
+
+def hashed_words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(64-bit hash, first byte, length) of each word in an array of bytes, where all bytes up to a space separate words.
+
+    Takes about 50 times the text's size in memory.
+    """
+    letters = np.flatnonzero(text > 32)
+    if not len(letters):
+        return np.empty(0, np.uint64), letters, letters
+    first = np.flatnonzero(np.append(True, np.diff(letters) > 1))
+    lengths = np.diff(first, append=len(letters))
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    sums = np.add.reduceat(text[letters] * _PLACES[place & 63], first) + lengths.astype(np.uint64)
+    # The low bits of the sums depend on few bits of the text, so they are mixed with the others.
+    sums = (sums ^ (sums >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (sums ^ (sums >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15), letters[first], lengths
+
+
 def texts_of(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of each string, None for NULL."""
     return column.cast(pa.binary()).to_pylist()

@@ -83,12 +83,39 @@ def test_lines_equal_all_pairs(spark, variants):
     pool = list(variants) + ["too short", ""]
     rng.shuffle(pool)
     docs = [(i, "\n".join(pool[i * 5 : i * 5 + 5])) for i in range(len(pool) // 5 + 1)]
-    sets = {(i, k): runs(line.split(), 5) for i, t in docs for k, line in enumerate(t.split("\n")) if len(line.split()) >= 3}
+    sets = {(i, k): runs(line.split(), 5) for i, t in docs for k, line in enumerate(t.split("\n")) if len("".join(line.split())) >= lines.LEAST_LETTERS}
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
     got = {(r.doc_id, r.line): ((r.class_doc_id, r.class_line), r.repeats) for r in lines.repeated_lines(frame).collect()}
     assert got == {at: (first, first != at) for at, first in classes(sets).items()}
 
 
+def test_different_lines_are_told_apart():
+    """A million different lines of five equally rare words, invented for the test: no two look alike."""
+    import numpy as np
+
+    seen = []
+    for first in range(0, 1_000_000, 20_000):
+        text = "\n".join(f"word{i % 97} line{i} number{i % 89} of{i % 83} many" for i in range(first, first + 20_000))
+        for _, _, node, n, _, _ in lines._token_sets([text.encode()], np.ones(1 << lines.COUNT_BITS, dtype=np.float32)):
+            assert (n == 1).all()
+            seen.append(node)
+    assert len(np.unique(np.concatenate(seen))) == 1_000_000
+
+
+def test_lines_of_few_words_and_of_texts_without_spaces(spark):
+    docs = [(1, "Acknowledgements\nhi\n今日はとても良い天気です"), (2, "acknowledgements!\nhi\n今日はとても良い天気です\n今日は"), (3, "\n" * 5 + "Acknowledgements")]
+    found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).where("repeats").collect()
+    assert sorted((r.doc_id, r.line, r.class_doc_id, r.class_line) for r in found) == [(2, 0, 1, 0), (2, 2, 1, 2), (3, 5, 1, 0)]
+
+
+def test_blocks_of_lines(monkeypatch):
+    texts = [b"one\ntwo\n\nthree", None, b"", b"four", b"five\n"]
+    for size in (1, 4, 1000):
+        monkeypatch.setattr(lines, "BLOCK_BYTES", size)
+        found = [(int(d), int(k), line) for doc, number, text in lines._blocks(texts) for d, k, line in zip(doc, number, text.tobytes().split(b"\n"), strict=True)]
+        assert found == [(i, k, line) for i, t in enumerate(texts) for k, line in enumerate((t or b"").split(b"\n"))]
+
+
 def test_lines_around_a_common_passage(spark):
     """Lines that hold one passage, edited here and there, are linked only where they are similar as a whole."""
     rng = random.Random(5)
