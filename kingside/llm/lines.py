@@ -145,48 +145,60 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
-def _line_rows(docs: DataFrame, rarity: np.ndarray, percent: int, buckets: int) -> DataFrame:
-    """A row (doc_id, line, node, n) for each line, and rows (bucket, tokens, nodes) with the tokens that a similar line must share one of."""
+def _lines(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """(doc_id, line, node, n) of each line; node identifies its set of n tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
-    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("line int, node long, n int, bucket int, tokens binary, nodes binary")])
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("line int, node long, n int")])
     arrow = to_arrow_schema(schema)
 
-    def batch_of(rows: int, **columns: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in arrow], schema=arrow)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "text"):
-                held = []
-                for document, number, node, n, starts, tokens in _token_sets(texts_of(part.column("text")), shared.value):
-                    yield batch_of(len(node), doc_id=part.column("doc_id").take(pa.array(document)), line=pa.array(number), node=pa.array(node), n=pa.array(n))
-                    first = n - (percent * n + 99) // 100 + 1
-                    held.append((tokens[_ranges(starts, first)], np.repeat(node, first)))
-                if held:
-                    tokens, nodes = (np.concatenate(c) for c in zip(*held))
-                    bucket = ((tokens.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-                    order = np.argsort(bucket, kind="stable")
-                    cuts = np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
-                    blobs = ([x.tobytes() for x in np.split(c[order], cuts)] for c in (tokens, nodes))
-                    yield batch_of(buckets, bucket=pa.array(np.arange(buckets)), **{c: pa.array(b, pa.binary()) for c, b in zip(("tokens", "nodes"), blobs)})
+                for document, number, node, n, _, _ in _token_sets(texts_of(part.column("text")), shared.value):
+                    columns = [part.column("doc_id").take(pa.array(document)), *map(pa.array, (number, node, n))]
+                    yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    return docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _shared_tokens(bucket: pa.Table) -> pa.Table:
-    """(group, node) of the tokens that several different lines hold."""
-    tokens, nodes = (np.frombuffer(b"".join(bucket[c].to_pylist()), dtype=np.int64) for c in ("tokens", "nodes"))
-    order = np.lexsort((nodes, tokens))
-    tokens, nodes = tokens[order], nodes[order]
-    new = np.append(True, (tokens[1:] != tokens[:-1]) | (nodes[1:] != nodes[:-1]))[: len(tokens)]
-    tokens, nodes = tokens[new], nodes[new]
-    same = np.append(tokens[1:] == tokens[:-1], False)[: len(tokens)]
-    several = same | np.append(False, same)[: len(tokens)]
-    return pa.table({"group": tokens[several], "node": nodes[several]})
+def _shared_tokens(docs: DataFrame, rarity: np.ndarray, percent: int, buckets: int) -> DataFrame:
+    """(group, node) of what several different lines hold, among the tokens that a similar line must share one of.
+
+    Within a bucket, 32 bits tell tokens apart. Two that agree by chance only bring
+    together lines that are then found to differ.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, "text"):
+                held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+                for _, _, node, n, starts, tokens in _token_sets(texts_of(part.column("text")), shared.value):
+                    first = n - (percent * n + 99) // 100 + 1
+                    held.append((tokens[_ranges(starts, first)], np.repeat(node, first)))
+                tokens, nodes = (np.concatenate(c) for c in zip(*held))
+                bucket = ((tokens.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
+                columns = [[x.tobytes() for x in np.split(c[order], cuts)] for c in (tokens.astype(np.uint32), nodes)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "tokens", "nodes"])
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        tokens, nodes = (np.frombuffer(b"".join(bucket[c].to_pylist()), dtype=t) for c, t in (("tokens", np.uint32), ("nodes", np.int64)))
+        order = np.lexsort((nodes, tokens))
+        tokens, nodes = tokens[order], nodes[order]
+        new = np.append(True, (tokens[1:] != tokens[:-1]) | (nodes[1:] != nodes[:-1]))[: len(tokens)]
+        tokens, nodes = tokens[new], nodes[new]
+        same = np.append(tokens[1:] == tokens[:-1], False)[: len(tokens)]
+        several = same | np.append(False, same)[: len(tokens)]
+        return pa.table({"group": (bucket["bucket"][0].as_py() << 32) + tokens[several].astype(np.int64), "node": nodes[several]})
+
+    dealt = docs.select("text").mapInArrow(deal, "bucket int, tokens binary, nodes binary")
+    return dealt.groupBy("bucket").applyInArrow(compare, "group long, node long")
 
 
 def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame) -> DataFrame:
-    """(node, values) with all tokens of the lines in ``wanted`` (doc_id, nodes)."""
+    """(node, values) with all tokens of the lines in ``wanted`` (doc_id, nodes); a line that its document repeats may come again."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,12 +206,14 @@ def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame) -> DataFr
             for part in parts(batch, "text"):
                 asked = part.column("nodes").flatten().to_numpy()
                 for _, _, node, n, starts, tokens in _token_sets(texts_of(part.column("text")), shared.value):
-                    keep = np.flatnonzero(np.isin(node, asked))
+                    # A line may come several times, also in the next block.
+                    keep = np.unique(node, return_index=True)[1]
+                    keep = keep[np.isin(node[keep], asked)]
                     lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n[keep])).astype(np.int32)), pa.array(tokens[_ranges(starts[keep], n[keep])]))
                     yield pa.RecordBatch.from_arrays([pa.array(node[keep]), lists], names=["node", "values"])
 
     rows = docs.select("doc_id", "text").where("text is not null").join(wanted.hint("shuffle_hash"), "doc_id")
-    return rows.mapInArrow(run, "node long, values array<long>").dropDuplicates(["node"])
+    return rows.mapInArrow(run, "node long, values array<long>")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -211,10 +225,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Rows with one doc_id count as one document; NULL ids and texts have no lines.
     """
     rarity, words = word_rarity(docs)
-    rows = stored(_line_rows(docs, rarity, percent, words // BUCKET_WORDS + 1), "lines")
-    lines = rows.where("bucket is null").select("doc_id", "line", "node", "n")
-    shared = rows.where("bucket is not null").select("bucket", "tokens", "nodes").groupBy("bucket").applyInArrow(_shared_tokens, "group long, node long")
-    members = with_leads(stored(shared, "shared-tokens"))
+    sound = docs.where("doc_id is not null and text is not null")
+    lines = stored(_lines(sound, rarity), "lines")
+    members = with_leads(stored(_shared_tokens(sound, rarity, percent, words // BUCKET_WORDS + 1), "shared-tokens"))
     found = lines.join(members.select("node").distinct(), "node", "semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     found = stored(found, "likely-lines")
     nodes = found.select("node", "n")

@@ -74,11 +74,11 @@ def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
 
     Elements are ordered by how many of these sets hold them. What only one set
     holds comes first and needs no row, so a run of elements that very many sets
-    share counts only where it fills at least ``percent`` of a set.
+    share counts only where it fills at least ``percent`` of a set. Sets may come twice.
     """
     held = sets.select("node", F.size("values").alias("n"), F.explode("values").alias("group"))
     counts = held.groupBy("group").count().where("count > 1")
-    ordered = held.join(counts, "group").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("count", "group"))).alias("shared"))
+    ordered = held.join(counts, "group").groupBy("node", "n").agg(F.array_sort(F.collect_set(F.struct("count", "group"))).alias("shared"))
     alone = F.col("n") - F.size("shared")
     first = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
     reached = ordered.where(first > alone).select("node", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), first - alone)).alias("at", "element"))
