@@ -35,9 +35,11 @@ LEAST_LETTERS = 10
 LINE_BITS, RARITY_BITS = 22, 12
 HASH_BITS = 64 - LINE_BITS - RARITY_BITS
 #: Bytes of text worked on at a time, cut between lines.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: Bytes of text taken from a batch at a time.
+PART_BYTES = 1 << 21
 #: Words of text whose first tokens share a bucket, about.
-BUCKET_WORDS = 1 << 23
+BUCKET_WORDS = 1 << 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Like alphanumeric_words, but line breaks stay.
 _KEEP_LINES = bytes(10 if c == 10 else x for c, x in enumerate(ALPHANUMERIC))
@@ -81,7 +83,7 @@ def word_rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
-            for part in parts(batch, "text"):
+            for part in parts(batch, "text", PART_BYTES):
                 for *_, text in _blocks(texts_of(part.column("text"))):
                     counts += np.bincount(_places(hashed_words(text)[0]), minlength=1 << COUNT_BITS)
         used = np.flatnonzero(counts)
@@ -153,7 +155,7 @@ def _lines(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts(batch, "text"):
+            for part in parts(batch, "text", PART_BYTES):
                 for document, number, node, n, _, _ in _token_sets(texts_of(part.column("text")), shared.value):
                     columns = [part.column("doc_id").take(pa.array(document)), *map(pa.array, (number, node, n))]
                     yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
@@ -171,7 +173,7 @@ def _shared_tokens(docs: DataFrame, rarity: np.ndarray, percent: int, buckets: i
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts(batch, "text"):
+            for part in parts(batch, "text", PART_BYTES):
                 held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
                 for _, _, node, n, starts, tokens in _token_sets(texts_of(part.column("text")), shared.value):
                     first = n - (percent * n + 99) // 100 + 1
@@ -203,7 +205,7 @@ def _full_sets(docs: DataFrame, rarity: np.ndarray, wanted: DataFrame) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts(batch, "text"):
+            for part in parts(batch, "text", PART_BYTES):
                 asked = part.column("nodes").flatten().to_numpy()
                 for _, _, node, n, starts, tokens in _token_sets(texts_of(part.column("text")), shared.value):
                     # A line may come several times, also in the next block.

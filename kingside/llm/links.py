@@ -32,8 +32,16 @@ def outlines_fit(percent: int) -> Column:
     return differing * (100 + percent) <= both * (100 - percent)
 
 
+#: Up to so many pairs, the sets that they name are picked out before anything is shuffled; their nodes take a few MB.
+FEW_PAIRS = 200_000
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    if pairs.count() <= FEW_PAIRS:
+        named = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        sets = sets.join(F.broadcast(named.distinct()), "node", "semi")
     sides = [sets.select(F.col("node").alias(c), F.col("values").alias(f"{c}_values")) for c in "ab"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +54,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked[i] = 100 * common >= percent * (len(x) + len(y) - common)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    return pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_values", "b_values").mapInArrow(run, pairs.select("a", "b").schema)
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_values", "b_values").mapInArrow(run, pairs.schema)
 
 
 def likeliest(meetings: DataFrame) -> DataFrame:
