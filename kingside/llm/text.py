@@ -77,6 +77,8 @@ def parts(batch: pa.RecordBatch, column: str, most: int = PART_BYTES) -> Iterato
         held += size
     if len(sizes) > first:
         yield batch.slice(first)
+    # Workers live on after their task, and would keep what Arrow once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def add_columns(
