@@ -43,7 +43,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's token ids, and whether they decode to the same bytes."""
     ranks = bpe.default_rank_file()
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    # Encoding and decoding in one stage would need two Python workers a core.
+    decoded = bpe.decode(stored(bpe.encode(docs, ranks), "token-ids"), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn("round_trip", same).select(*[c for c in docs.columns if c not in ("token_ids", "round_trip")], "token_ids", "round_trip")
 
