@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kingside.llm.links import linked_components, with_leads
-from kingside.llm.tables import stored
+from kingside.llm.tables import release_shuffles, stored
 from kingside.llm.text import ALPHANUMERIC, hashed_words, parts, texts_of
 
 WIDTH = 5
@@ -234,6 +234,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = stored(found, "likely-lines")
     nodes = found.select("node", "n")
     sets = stored(_full_sets(docs, rarity, found.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))), "line-tokens")
+    release_shuffles(docs.sparkSession)
 
     a, b = F.col("a_n"), F.col("b_n")
     fits = F.greatest(a, b) * percent <= 100 * F.least(a, b)

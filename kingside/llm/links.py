@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kingside.llm.graph import components
-from kingside.llm.tables import stored
+from kingside.llm.tables import release_shuffles, stored
 
 #: 512 bits of a set: each says whether an odd number of elements fall on it.
 OUTLINE = "transform(sequence(0, 7), k -> aggregate(filter(values, v -> (v & 7) = k), 0L, (bits, v) -> bits ^ shiftleft(1L, cast(shiftright(v, 3) & 63 as int))))"
@@ -39,6 +39,7 @@ FEW_PAIRS = 200_000
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
     pairs = stored(pairs.select("a", "b"), "pairs")
+    release_shuffles(pairs.sparkSession)
     if pairs.count() <= FEW_PAIRS:
         named = pairs.select(F.explode(F.array("a", "b")).alias("node"))
         sets = sets.join(F.broadcast(named.distinct()), "node", "semi")
@@ -98,6 +99,7 @@ def _pairs_by_rarity(apart: DataFrame, sets: DataFrame, percent: int) -> DataFra
     sets = sets.join(apart, "node")
     outlines = sets.select("node", "to", F.expr(OUTLINE).alias("outline"))
     members = stored(rarest_first(sets, percent).join(outlines, "node"), "rarest-elements")
+    release_shuffles(members.sparkSession)
     mixed = members.groupBy("group").agg(F.min("to").alias("least"), F.max("to").alias("most")).where("least <> most").select("group")
     members = members.join(mixed, "group", "semi")
     a, b = (members.select("group", *[F.col(c).alias(f"{s}_{c}") for c in ("node", "n", "place", "to", "outline")]) for s in "ab")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kingside.session import new_output_dir
@@ -21,6 +21,15 @@ def stored(df: DataFrame, name: str, rows_a_file: int = 0) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs.
+
+    It does so when the driver's JVM collects what referred to them, which a
+    driver with little to do may put off until the disks are full.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """``rows`` left-joined with ``facts``, which have at most one row a ``key``; no key is too heavy for one task.
 
