@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kingside.llm.graph import components
+from kingside.llm.rarity import rarest_first
 from kingside.llm.tables import release_shuffles, stored
 
 #: 512 bits of a set: each says whether an odd number of elements fall on it.
@@ -78,26 +79,9 @@ def with_leads(postings: DataFrame) -> DataFrame:
     return stored(scored.join(leads, "group"), "group-members")
 
 
-def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
-    """(group, node, n, place) for the elements that a similar set must share one of, by their true counts in ``sets``.
-
-    Elements are ordered by how many of these sets hold them. What only one set
-    holds comes first and needs no row, so a run of elements that very many sets
-    share counts only where it fills at least ``percent`` of a set. Sets may come twice.
-    """
-    held = sets.select("node", F.size("values").alias("n"), F.explode("values").alias("group"))
-    counts = held.groupBy("group").count().where("count > 1")
-    ordered = held.join(counts, "group").groupBy("node", "n").agg(F.array_sort(F.collect_set(F.struct("count", "group"))).alias("shared"))
-    alone = F.col("n") - F.size("shared")
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    reached = ordered.where(first > alone).select("node", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), first - alone)).alias("at", "element"))
-    return reached.select("element.group", "node", "n", (F.col("alone") + F.col("at")).alias("place"))
-
-
 def _pairs_by_rarity(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b, a_to, b_to, near) of sets in different components that may be similar, among ``apart`` (node, to)."""
-    sets = sets.join(apart, "node")
-    outlines = sets.select("node", "to", F.expr(OUTLINE).alias("outline"))
+    outlines = sets.select("node", F.expr(OUTLINE).alias("outline")).join(apart, "node")
     members = stored(rarest_first(sets, percent).join(outlines, "node"), "rarest-elements")
     release_shuffles(members.sparkSession)
     mixed = members.groupBy("group").agg(F.min("to").alias("least"), F.max("to").alias("most")).where("least <> most").select("group")
