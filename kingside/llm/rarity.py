@@ -75,7 +75,7 @@ def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` has ``node`` and its distinct ``values``, 64-bit hashes; a set may
     come twice. Elements are ordered by how many sets hold them, and ``place``
-    counts from 1. Those that a single set holds come first and give no row, so
+    counts from 0. Those that a single set holds come first and give no row, so
     a set whose own elements fill all these places has none.
     """
     table, total = frequent_elements(sets)
@@ -118,8 +118,8 @@ def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
         elements, nodes, n, rare = elements[order], nodes[order], sizes[order] >> 32, sizes[order] & 0xFFFFFFFF
         at = _within(nodes)
         held = np.diff(np.flatnonzero(at == 0), append=len(at))
-        place = rare - np.repeat(held, held) + at + 1
-        keep = place <= _first(n, percent)
+        place = rare - np.repeat(held, held) + at
+        keep = place < _first(n, percent)
         return pa.Table.from_batches([_postings(elements[keep], nodes[keep], n[keep], place[keep])])
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +130,8 @@ def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
             reached = np.flatnonzero((often > 0) & (_first(n, percent) > rare)[owner])
             reached = reached[np.lexsort((elements[reached], often[reached], owner[reached]))]
             owner = owner[reached]
-            place = rare[owner] + _within(owner) + 1
-            keep = place <= _first(n, percent)[owner]
+            place = rare[owner] + _within(owner)
+            keep = place < _first(n, percent)[owner]
             yield _postings(elements[reached][keep], nodes[owner][keep], n[owner][keep], place[keep])
 
     packed = "bucket int, elements binary, nodes binary, sizes binary"

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from kingside.llm import rarity
+from kingside.llm import links, rarity
 
 
 @pytest.mark.parametrize("least_frequent, bucket", [(1 << 30, 1 << 21), (6, 1 << 21), (1, 50), (1 << 30, 50)])
@@ -30,7 +30,7 @@ def test_similar_sets_share_a_posting(spark, monkeypatch, least_frequent, bucket
     groups = {k: {r.group: r.place for r in got if r.node == k} for k in sets}
     for k, places in groups.items():
         assert set(places) <= sets[k] and len(set(places.values())) == len(places)
-        assert all(1 <= p <= len(sets[k]) - -(-len(sets[k]) * 80 // 100) + 1 for p in places.values())
+        assert all(0 <= p <= len(sets[k]) - -(-len(sets[k]) * 80 // 100) for p in places.values())
     similar = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     assert len(similar) >= 30
     assert all(groups[a].keys() & groups[b].keys() for a, b in similar)
@@ -38,7 +38,19 @@ def test_similar_sets_share_a_posting(spark, monkeypatch, least_frequent, bucket
         counts = {h: sum(h in s for s in sets.values()) for h in hashes.tolist()}
         for k, places in groups.items():
             ordered = sorted(sets[k], key=lambda h: (counts[h], h))
-            assert all(ordered[p - 1] == h for h, p in places.items())
+            assert all(ordered[p] == h for h, p in places.items())
+
+
+def test_pairs_left_apart_equal_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    hashes = rng.integers(-(1 << 63), 1 << 63, 60).tolist()
+    sets = {k: set(rng.choice(hashes, n, replace=False).tolist()) for k, n in enumerate(rng.integers(4, 30, 40))}
+    for k in range(40):
+        # As many elements less as are allowed.
+        sets[100 + k] = set(sorted(sets[k])[len(sets[k]) // 5 :])
+    frame = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "node long, values array<long>")
+    got = {tuple(sorted((r.a, r.b))) for r in links._pairs_by_rarity(frame.selectExpr("node", "node as to"), frame, 80).collect()}
+    assert {(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])} <= got
 
 
 def test_no_sets(spark):
