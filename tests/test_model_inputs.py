@@ -24,6 +24,7 @@ def folder(spark, tmp_path_factory):
 JOBS = [
     modelling.decoded_outcomes,
     modelling.assembled_outcome_features,
+    modelling.outcome_folds,
 ]
 
 
