@@ -25,6 +25,7 @@ JOBS = [
     modelling.decoded_outcomes,
     modelling.assembled_outcome_features,
     modelling.outcome_folds,
+    modelling.held_out_outcomes,
 ]
 
 
