@@ -22,6 +22,7 @@ def folder(spark, tmp_path_factory):
 
 
 JOBS = [
+    modelling.indexed_outcomes,
     modelling.decoded_outcomes,
     modelling.assembled_outcome_features,
     modelling.outcome_folds,
