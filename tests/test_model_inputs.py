@@ -27,6 +27,7 @@ JOBS = [
     modelling.assembled_outcome_features,
     modelling.outcome_folds,
     modelling.held_out_outcomes,
+    modelling.outcome_split,
 ]
 
 
