@@ -73,6 +73,16 @@ def test_strength_solves_its_equations(spark, small_dir):
     assert abs(found.score.sum() * 2 - found.games.sum()) < 1e-6 and found.rating.between(500, 2500).all()
 
 
+def test_strength_needs_no_more_time_for_later_steps(spark):
+    pairs = [(f"p{i}", f"p{i + 1}") for i in range(7)]
+    rows = [x for a, b in pairs for x in ((a, b, 10, 7.0), (b, a, 10, 3.0))]
+    found = {r.player: r for r in players.strength(spark.createDataFrame(rows, "player string, opponent string, games long, score double")).collect()}
+    rating = {p: r.rating for p, r in found.items()}
+    for p, r in found.items():
+        against = [(1500.0, 2), *((rating[b], n) for a, b, n, _ in rows if a == p)]
+        assert r.score + 1 == pytest.approx(sum(n / (1 + 10 ** ((theirs - r.rating) / 400)) for theirs, n in against), abs=0.001)
+
+
 @pytest.mark.parametrize(("starts", "expected"), [((0, 50, 110, 180), [3, 1]), ((0, 60, 60.001), [3]), ((0, 60.01), [1, 1])])
 def test_session_breaks(spark, starts, expected):
     rows = [{"id": f"g{i}", "created_at": 1.6e12 + m * 60_000, "white_id": " Ann", "black_id": None} for i, m in enumerate(starts)]
