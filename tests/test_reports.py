@@ -88,3 +88,11 @@ def test_session_breaks(spark, starts, expected):
     rows = [{"id": f"g{i}", "created_at": 1.6e12 + m * 60_000, "white_id": " Ann", "black_id": None} for i, m in enumerate(starts)]
     found = sessions.sessions(games(spark, rows + rows)).orderBy("first_start").collect()
     assert [r.games for r in found] == expected and {r.player for r in found} == {"ann"}
+
+
+def test_busy_players_have_one_row_an_hour_to_put_in_order(spark):
+    minute = F.col("id") + F.when(F.col("id") >= 1500, 61).otherwise(0)
+    busy = spark.range(3000).select(F.col("id").cast("string").alias("id"), (1.6e12 + minute * 60_000).alias("start"), F.lit("ann").alias("player"))
+    assert sessions.stretches(busy).count() <= 3061 // 60 + 2
+    found = sessions.joined_sessions(busy.union(busy)).orderBy("first_start").collect()
+    assert [(r.first_start, r.last_start, r.games) for r in found] == [(1.6e12, 1.6e12 + 1499 * 60_000, 1500), (1.6e12 + 1561 * 60_000, 1.6e12 + 3060 * 60_000, 1500)]
