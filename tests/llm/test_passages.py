@@ -72,3 +72,36 @@ def test_passages_with_a_word_more_or_less(spark):
         expected.add((100 + i, 2, 2 + len(changed), i, 1))
     frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
     assert {tuple(r) for r in passages.repeated_passages(frame).collect()} == expected
+
+
+def test_words_that_repeat_over_and_over(spark):
+    rng = random.Random(10)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    docs = {}
+    for i in range(20):
+        before, after, repeated = words(30), words(30), (["so"] * 300 if i % 2 else ["so", "on"] * 150)
+        docs[i], docs[100 + i] = words(40) + before + repeated + words(40), words(60) + before + repeated[:200] + after
+        docs[200 + i] = words(50) + repeated[:100] + after + words(50)
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    # A text of 400 words has about 10 places a hash function, however often its words repeat.
+    assert max(len(r.windows) for r in passages._windows(frame).collect()) <= passages.HASHES * 30
+    covered = {}
+    for r in passages.repeated_passages(frame).collect():
+        assert r.source_doc_id < r.doc_id
+        covered.setdefault(r.doc_id, set()).update(range(r.first_word, r.end_word))
+    for i in range(20):
+        assert covered[100 + i] >= set(range(60, 60 + 30 + 200))
+        assert covered[200 + i] >= set(range(50, 50 + 100 + 30))
+
+
+def test_no_likely_pair_is_left_out():
+    rng = np.random.default_rng(11)
+    for words in (2, 3, 8, 3000):
+        base = rng.integers(1, words + 1, (300, 130)).astype(np.uint16)
+        x, y = base[:, 10:115].copy(), base[:, 10:115].copy()
+        for row in range(300):
+            shift, at, changed = rng.integers(-4, 5), rng.integers(0, 105), rng.integers(0, 105, rng.integers(0, 25))
+            y[row, at:] = base[row, 10 + at + shift : 115 + shift]
+            y[row, changed] = rng.integers(1, 3000, len(changed))
+        expected = passages._reaches_far(x == y) | passages._reaches_far(passages._equal_words(x, y))
+        assert (passages.passage_around(x, y) == expected).all() and expected.any()
