@@ -53,5 +53,20 @@ def test_pairs_left_apart_equal_all_pairs(spark):
     assert {(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])} <= got
 
 
+def test_tasks_work_on_few_elements_at_a_time(spark, monkeypatch):
+    first = rarity._first
+
+    def watched(n, percent):
+        # Half a million elements take up some 80 MB of a worker.
+        if len(n) > 700_000:
+            raise MemoryError(f"{len(n)} elements at a time")
+        return first(n, percent)
+
+    monkeypatch.setattr(rarity, "_first", watched)
+    # Each set comes under two nodes, so all elements stand in several sets.
+    sets = spark.range(0, 120_000, 1, 8).selectExpr("id as node", "transform(sequence(0, 11), k -> xxhash64(k, id div 2)) as values")
+    assert rarity.rarest_first(sets, 80).count() == 120_000 * 3
+
+
 def test_no_sets(spark):
     assert rarity.rarest_first(spark.createDataFrame([], "node long, values array<long>"), 80).count() == 0
