@@ -94,6 +94,17 @@ def test_words_that_repeat_over_and_over(spark):
         assert covered[200 + i] >= set(range(50, 50 + 100 + 30))
 
 
+def test_shuffles_are_released_between_steps(spark, monkeypatch):
+    steps, store, release = [], passages.stored, passages.release_shuffles
+    monkeypatch.setattr(passages, "stored", lambda df, name: steps.append(name) or store(df, name))
+    monkeypatch.setattr(passages, "release_shuffles", lambda session: steps.append("release") or release(session))
+    rng = random.Random(12)
+    text = " ".join(f"w{rng.randrange(5000)}" for _ in range(60))
+    frame = spark.createDataFrame([(1, text), (2, text), (3, None), (4, "")], "doc_id long, text string")
+    assert [tuple(r) for r in passages.repeated_passages(frame).collect()] == [(2, 0, 60, 1, 0)]
+    assert steps == ["compact-windows", "shared-places", "release", "passage-pairs", "release"]
+
+
 def test_no_likely_pair_is_left_out():
     rng = np.random.default_rng(11)
     for words in (2, 3, 8, 3000):
