@@ -12,12 +12,12 @@ def test_shuffles_of_the_last_job_are_released(spark):
     folders = [Path(d.getPath()) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
     shuffled = lambda: {f for d in folders for f in d.rglob("shuffle_*.data")}
     before = shuffled()
-    assert stored(spark.range(100_000).repartition(4, "id").groupBy("id").count(), "counts").count() == 100_000
-    # The count after it has a small shuffle of its own.
-    made = {f for f in shuffled() - before if f.stat().st_size > 10_000}
+    counts = stored(spark.range(100_000).repartition(4, "id").groupBy("id").count(), "counts")
+    made = shuffled() - before
     assert made
     release_shuffles(spark)
     ends = time.time() + 5
     while made & shuffled() and time.time() < ends:
         time.sleep(0.1)
     assert not made & shuffled()
+    assert counts.count() == 100_000
