document_fingerprints: hold the terms of a text and its edited copy once

Symptom: the query wrote temporary data to disk while grouping terms into fingerprints, 291 MB for 0.51 GB of documents.
Evidence: the spill metric is on the aggregation that collects the terms; most terms stood there twice, once for the text and once for its edited copy.
Fix: terms are split into those of the text alone, of both and of the copy alone, so that shared ones are looked up and collected once.
Effect: at 0.6 GB of input CPU 1104 -> 1075 s, shuffle 0.88 -> 0.88 GB, spill 1.39 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 89 -> 70 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 7498 -> 7732 s, shuffle 8.20 -> 8.20 GB, spill 11.18 -> 0.00 GB, read 12.17 -> 12.17 GB, longest task 72 -> 70 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 0.6 GB of input CPU 420 -> 470 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -25,6 +25,8 @@ HASH_DIGITS = 4
 RUN_ROWS = 2000
 #: Runs in all, at most; beyond that they get longer. One row for each is broadcast.
 MOST_RUNS = 100_000
+#: What an edit does to a term: only the text has it, both texts do, or only the edited copy.
+LOST, KEPT, GAINED = 0, 1, 2
 
 
 def terms(text: Column) -> Column:
@@ -107,20 +109,27 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     quarter = F.floor(n / 4).cast("int")
     start = F.substring(F.coalesce(F.lead("text").over(order), F.lit("")), F.lit(1), quarter)
     both = in_runs(rows).select("run", "guest", "last", "doc_id", "text", F.concat(F.substring("text", F.lit(1), n - quarter), start).alias("edited"))
-    own, changed = terms(F.col("text")), terms(F.col("edited"))
-    facts = both.select(
+    lost, kept, gained = F.array_except("own", "changed"), F.array_intersect("own", "changed"), F.array_except("changed", "own")
+    facts = both.withColumns({"own": terms(F.col("text")), "changed": terms(F.col("edited"))}).select(
         "run",
         F.monotonically_increasing_id().alias("row"),
         F.struct("last", "doc_id", "guest", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.xxhash64("text").alias("text_hash"), F.xxhash64("edited").alias("edited_hash")).alias("facts"),
-        F.size(own).alias("own"),
-        F.concat(own, F.array(F.lit("")), changed).alias("terms"),
+        F.size(lost).alias("n_lost"),
+        F.size("own").alias("n_own"),
+        F.concat(lost, kept, gained, F.array(F.lit(""))).alias("terms"),
     )
     # Runs stay together from here on: the lexicon is broadcast, and grouping and the second window need no shuffle.
-    # What is known of a document travels with its empty term alone.
-    found = facts.select("run", "row", "own", "facts", F.posexplode("terms").alias("place", "term")).withColumn("facts", F.when(F.col("term") == "", F.col("facts"))).join(F.broadcast(lexicon), "term")
-    term = F.when(F.col("hash").isNotNull(), F.struct("hash", "parts"))
-    mine = F.col("place") < F.col("own")
-    gathered = found.groupBy("run", "row").agg(F.first("facts", ignorenulls=True).alias("facts"), F.sort_array(F.collect_list(F.when(mine, term))).alias("own_terms"), F.sort_array(F.collect_list(F.when(~mine, term))).alias("edited_terms"))
+    # What is known of a document travels with its empty term alone, and a term of both texts is looked up and held once.
+    place = F.col("place")
+    fate = F.when(place < F.col("n_lost"), LOST).when(place < F.col("n_own"), KEPT).otherwise(GAINED)
+    exploded = facts.select("run", "row", "facts", "n_lost", "n_own", F.posexplode("terms").alias("place", "term"))
+    found = exploded.select("run", "row", "term", F.when(F.col("term") == "", F.col("facts")).alias("facts"), fate.alias("fate")).join(F.broadcast(lexicon), "term")
+    known = lambda kind: F.collect_list(F.when((F.col("fate") == kind) & F.col("hash").isNotNull(), F.struct("hash", "parts")))
+    gathered = (
+        found.groupBy("run", "row")
+        .agg(F.first("facts", ignorenulls=True).alias("facts"), known(LOST).alias("lost"), known(KEPT).alias("kept"), known(GAINED).alias("gained"))
+        .select("run", "facts", F.sort_array(F.concat("lost", "kept")).alias("own_terms"), F.sort_array(F.concat("kept", "gained")).alias("edited_terms"))
+    )
     prints = gathered.select(
         "run", "facts.*", fingerprint(F.col("own_terms"), F.col("facts.text_hash")).alias("fingerprint"), fingerprint(F.col("edited_terms"), F.col("facts.edited_hash")).alias("edited_fingerprint")
     )

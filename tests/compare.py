@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB result as multisets of rows."""
+"""Comparing a Spark result with a DuckDB result as multisets of rows, and counting the rows within its plan."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql import DataFrame
 
 TABLES = ("games", "game_files", "game_revisions", "open_games")
 
@@ -57,3 +58,18 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
     assert len(got) == len(want), (len(got), len(want))
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, diff[:5]
+
+
+def rows_made(result: DataFrame, operator: str) -> list[int]:
+    """How many rows each operator of this name gave when ``result`` was last collected."""
+
+    def below(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if "QueryStage" in name:
+            return below(node.plan())
+        own = [node.metrics().apply("numOutputRows").value()] if name.strip() == operator else []
+        return own + [n for k in range(node.children().size()) for n in below(node.children().apply(k))]
+
+    return below(result._jdf.queryExecution().executedPlan())

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from kingside.llm import fingerprints
+from tests.compare import rows_made
 
 
 def edited(texts):
@@ -36,3 +37,13 @@ def test_odd_texts(odd_docs):
     assert len(got) == odd_docs.where("doc_id is not null").count()
     assert len({r.fingerprint for r in got if r.doc_id in (4, 5)}) == 1
     assert fingerprints.edited_fingerprints(odd_docs.limit(0)).count() == 0
+
+
+def test_terms_of_both_texts_are_held_once(spark):
+    rng = random.Random(7)
+    texts = [" ".join(f"word{rng.randrange(400)}" for _ in range(100)) for _ in range(50)]
+    found = fingerprints.edited_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found.collect()
+    in_either = sum(len({*t.split(), *e.split()}) for t, e in zip(texts, edited(texts)))
+    again = len({*texts[0].split()}) + 1  # the first text also stands after the last, where it is cut short
+    assert max(rows_made(found, "Generate")) <= in_either + again + len(texts) + 1
