@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kingside.plans import forecast, players, reports
+from kingside.plans import forecast, histories, players, reports
 from kingside.schema import PREPARED_GAMES_SCHEMA, RAW_GAMES_SCHEMA
 from kingside.streaming import sessions
 from tests.compare import duck
@@ -96,3 +96,36 @@ def test_busy_players_have_one_row_an_hour_to_put_in_order(spark):
     assert sessions.stretches(busy).count() <= 3061 // 60 + 2
     found = sessions.joined_sessions(busy.union(busy)).orderBy("first_start").collect()
     assert [(r.first_start, r.last_start, r.games) for r in found] == [(1.6e12, 1.6e12 + 1499 * 60_000, 1500), (1.6e12 + 1561 * 60_000, 1.6e12 + 3060 * 60_000, 1500)]
+
+
+def test_players_records_leave_the_moves_behind(spark, small_dir):
+    plan = histories.player_form(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "created_at" in plan and "moves" not in plan
+
+
+def test_players_records_of_odd_games(spark):
+    # Made up for the test: a game without players, one without a start, games at the same moment and a repeated id.
+    day, later = 1.5e12, 1.5e12 + 3e8
+    rows = [
+        ("a", day, 1.0, "white", "Ann", "bob"),
+        ("b", day, 1.0, "draw", " ann", "cy"),
+        ("c", day + 1, 1.0, "black", "ann", "ann"),
+        ("d", later, 1.0, None, "ann", None),
+        ("e", later, 1.0, "white", None, None),
+        ("f", None, 1.0, "white", "ann", "bob"),
+        ("g", later + 1, 1.0, "black", "bob", "ann"),
+        ("g", later + 1, 2.0, "white", "bob", "ann"),
+        ("g", later + 1, 2.0, "white", "bob", "ann"),
+        ("h", later + 2, None, "draw", "bob", "cy"),
+    ]
+    names = ("id", "created_at", "last_move_at", "winner", "white_id", "black_id")
+    got = sorted(map(tuple, histories.players_records(games(spark, [dict(zip(names, r), moves=f"e4 {k}") for k, r in enumerate(rows)])).collect()))
+    assert got == [
+        ("a", 0, None, 0, None),
+        ("b", 0, None, 0, None),
+        ("c", 2, 0.75, 2, 0.75),
+        ("d", 4, 0.625, None, None),
+        ("e", None, None, None, None),
+        ("g", 1, 0.0, 4, 0.625),
+        ("h", 2, 0.5, 1, 0.5),
+    ]
